@@ -1,0 +1,8 @@
+from conftest import assert_matches_sql
+
+from larder.queries import revenue
+
+
+def test_daily_revenue_by_region_matches_sql(spark, sf):
+    assert_matches_sql(revenue.daily_revenue_by_region(spark, sf),
+                       revenue.DAILY_REVENUE_BY_REGION_SQL, sf)
