@@ -85,8 +85,7 @@ def default_rules(
         Rule("negative_amount",
              ("order_amount", "total_amount", "delivery_fee", "refund_amount", "discount_amount"),
              lambda c: C.as_number(c).isNotNull() & (C.as_number(c) < amount_min)),
-        Rule("invalid_date", DATE_COLUMNS,
-             lambda c: C.is_placeholder(c) | C.parse_date_or_timestamp(c).isNull()),
+        Rule("invalid_date", DATE_COLUMNS, lambda c: date_fails(c, "str")),
     )
 
 
@@ -158,16 +157,27 @@ def schema_check(df: DataFrame, contract: Contract, file_col: str = "source_file
 # ---------------------------------------------------------------- business rules
 
 
-def violations(df: DataFrame, rules: tuple[Rule, ...] = RULES) -> Column:
+def date_fails(c: Column, kind: str) -> Column:
+    """The date rule: a placeholder, or text that does not parse.  Timestamp
+    columns need date and time; master-data dates may be plain dates."""
+    parsed = C.parse_timestamp(c) if kind == "ts" else C.parse_date_or_timestamp(c)
+    return C.is_placeholder(c) | parsed.isNull()
+
+
+def violations(df: DataFrame, rules: tuple[Rule, ...] = RULES,
+               contract: Contract | None = None) -> Column:
     """Array of (check, column, reason) for every failing rule; columns in table order."""
+    kinds = dict(contract.columns) if contract is not None else {}
     items = []
     for rule in rules:
         for name in df.columns:
             if name in rule.columns:
                 c = F.col(name)
                 reason = f"{rule.check}:{name}{rule.detail}"
+                fails = (date_fails(c, kinds.get(name, "str")) if rule.check == "invalid_date"
+                         else rule.fails(c))
                 items.append(
-                    F.when(c.isNotNull() & rule.fails(c),
+                    F.when(c.isNotNull() & fails,
                            F.struct(F.lit(rule.check).alias("check"), F.lit(name).alias("column"),
                                     F.lit(reason).alias("reason")))
                 )
@@ -177,9 +187,9 @@ def violations(df: DataFrame, rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def business_check(df: DataFrame, rules: tuple[Rule, ...] = RULES,
-                   only_where: Column | None = None) -> DataFrame:
+                   only_where: Column | None = None, contract: Contract | None = None) -> DataFrame:
     """Add ``violations`` and ``business_reason`` (null when the row passes)."""
-    v = violations(df, rules)
+    v = violations(df, rules, contract)
     if only_where is not None:
         v = F.when(only_where, v)
     out = df.withColumn("violations", v)
@@ -198,7 +208,8 @@ def validate(df: DataFrame, contract: Contract, rules: tuple[Rule, ...] = RULES,
     ('schema', 'business' or null), ``reason`` and ``is_clean``.
     """
     checked = schema_check(df, contract, file_col)
-    checked = business_check(checked, rules, only_where=F.col("schema_reason").isNull())
+    checked = business_check(checked, rules, only_where=F.col("schema_reason").isNull(),
+                             contract=contract)
     return (
         checked.withColumn(
             "stage",
