@@ -214,20 +214,26 @@ def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
 
 
 def extension_ranges(batch_dates: DataFrame, date_col: str = "batch_date", years: int = 5,
-                     existing_last: Column | None = None) -> DataFrame:
+                     calendar: DataFrame | None = None) -> DataFrame:
     """Day ranges the calendar gains when batch dates are processed in order.
 
     A date extends the calendar only when the calendar is empty or ends before
     it; it then reaches the date plus ``years`` (29 February maps to 28
     February).  Dates are folded in order with ``aggregate`` over the sorted
-    distinct dates, which are few (one per daily load).
+    distinct dates, which are few (one per daily load); the stored calendar's
+    last day joins in as a one-row frame.
     """
     months = 12 * years
-    init_last = existing_last if existing_last is not None else F.lit(None).cast("date")
-    folded = batch_dates.agg(F.sort_array(F.collect_set(date_col)).alias("dates")).select(
+    dates = batch_dates.agg(F.sort_array(F.collect_set(date_col)).alias("dates"))
+    if calendar is None:
+        dates = dates.withColumn("last", F.lit(None).cast("date"))
+    else:
+        last = calendar.agg(F.max("full_date").alias("last"))
+        dates = dates.withColumn("_one", F.lit(1)).join(last.withColumn("_one", F.lit(1)), "_one")
+    folded = dates.select(
         F.aggregate(
             "dates",
-            F.struct(init_last.alias("last"),
+            F.struct(F.col("last").alias("last"),
                      F.array().cast("array<struct<start:date,end:date>>").alias("ranges")),
             lambda acc, d: F.when(
                 acc["last"].isNull() | (acc["last"] < d),
@@ -245,15 +251,10 @@ def extension_ranges(batch_dates: DataFrame, date_col: str = "batch_date", years
 
 def extend_dim_date(calendar: DataFrame | None, batch_dates: DataFrame,
                     date_col: str = "batch_date") -> DataFrame:
-    """Add the missing days so the calendar reaches five years past each batch date.
-
-    The stored calendar's last day enters as a scalar subquery, so nothing is
-    collected to the driver.
-    """
+    """Add the missing days so the calendar reaches five years past each batch date."""
     if calendar is None:
         return calendar_from_ranges(extension_ranges(batch_dates, date_col))
-    last = calendar.agg(F.max("full_date")).scalar()
-    added = calendar_from_ranges(extension_ranges(batch_dates, date_col, existing_last=last))
+    added = calendar_from_ranges(extension_ranges(batch_dates, date_col, calendar=calendar))
     return calendar.unionByName(added.join(calendar.select("date_id"), "date_id", "left_anti"))
 
 

@@ -124,6 +124,23 @@ def dtype_reason(contract: Contract) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
+def type_failures(df: DataFrame, contract: Contract, kinds: list[str], keep: list[str]
+                  ) -> DataFrame:
+    """One row per (row, column) whose text does not fit its declared kind, with
+    ``keep`` columns, the column and ``dtype_fail:<col>(<dtype>);``.  Nulls pass."""
+    checks = {"int": C.is_number_text, "bool": C.is_boolean_text,
+              "ts": lambda c: C.parse_timestamp(c).isNotNull()}
+    items = []
+    for name, kind in contract.columns:
+        if kind in kinds and name in df.columns:
+            bad = F.col(name).isNotNull() & ~checks[kind](name)
+            items.append(F.when(bad, F.struct(
+                F.lit(name).alias("column"),
+                F.lit(f"dtype_fail:{name}({DTYPE_NAMES[kind]});").alias("reason"))))
+    arr = F.filter(F.array(*items), lambda x: x.isNotNull())
+    return df.select(*keep, F.inline(arr))
+
+
 def row_order(df: DataFrame, contract: Contract) -> list[Column]:
     """Order of rows inside one file: line number for master copies; feed copies are
     identical, so any total order over the payload will do."""

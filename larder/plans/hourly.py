@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import contracts as K
@@ -26,6 +26,7 @@ from larder.functions import columns as C
 from larder.operators import facts as X
 from larder.operators import quality as Q
 from larder.plans.store import Store
+from larder.sources import files as FS
 from larder.sources.tables import ARRIVAL_ORDER, with_arrival
 
 ORDER_FACTS = "fact_orders"
@@ -35,8 +36,9 @@ ORDER_ORPHANS = "orphan_fact_orders"
 TICKET_ORPHANS = "orphan_fact_tickets"
 QUARANTINE = "quarantine"
 HOUR_METRICS = "hour_metrics"
+LOAD_METRICS = "load_metrics"
+BAD_FILES = "bad_files"
 PROGRESS = "_progress"
-LOADS = "_loads"
 
 ORDER_FACT_SCHEMA = (
     "order_id string, customer_sk bigint, restaurant_id bigint, driver_sk bigint, region_id bigint, "
@@ -76,7 +78,6 @@ HISTORY_SCHEMA = (
     "old_status string, new_status string, notes string, source_file string, "
     "load_hour timestamp_ntz, load_id bigint")
 PROGRESS_SCHEMA = "load_id bigint, source_file string"
-LOADS_SCHEMA = "load_id bigint, kind string, label string"
 
 
 @dataclass
@@ -89,22 +90,6 @@ class Dimensions:
     restaurants: DataFrame  # restaurant_id
 
 
-# ---------------------------------------------------------------- load ids
-
-
-def next_load_id(store: Store) -> int:
-    """One counter for hourly and daily loads: the last committed id plus one, so
-    a load that never committed is redone under the same id."""
-    loads = store.read(LOADS, LOADS_SCHEMA)
-    last = loads.agg(F.max("load_id")).first()[0]
-    return 1 if last is None else int(last) + 1
-
-
-def commit_load(store: Store, load_id: int, kind: str, label: str) -> None:
-    row = store.spark.createDataFrame([(load_id, kind, label)], LOADS_SCHEMA)
-    store.append(row, LOADS)
-
-
 # ---------------------------------------------------------------- row status
 
 
@@ -151,16 +136,17 @@ def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
                 rules: tuple[Q.Rule, ...] = Q.RULES) -> DataFrame:
     """Validate, quarantine, resolve and store one batch of order files.
 
-    Returns the per-row status frame (persisted for the metrics and the caller).
+    Returns the per-row status frame (staged, for the metrics and the caller).
     """
-    validated = Q.validate(feed, K.ORDERS, rules).persist()
+    validated = store.stage(Q.validate(feed, K.ORDERS, rules), "orders_validated", load_id)
     store.write_load(quarantine_rows(validated, K.ORDERS, load_id),
                      f"{QUARANTINE}/table=orders", ["run_date", "load_id"])
 
     clean = X.with_order_measures(Q.clean_rows(validated))
     resolved = X.resolve_orders(clean, dims.customers, dims.drivers, dims.restaurants)
     before = stored_ids(store, ORDER_FACTS, "order_id", ORDER_FACT_SCHEMA, load_id)
-    rows = first_copy_status(resolved, "order_id", before, F.col("resolved")).persist()
+    rows = store.stage(first_copy_status(resolved, "order_id", before, F.col("resolved")),
+                       "orders_status", load_id)
 
     facts = rows.where((F.col("status_") == "loaded")).select(
         "order_id", "customer_sk", "restaurant_id", "driver_sk", "region_id", "order_time",
@@ -182,7 +168,6 @@ def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
         F.col("arrival_ts").alias("first_parked_hour"), "source_file")
     new_orphans = new_orphans.join(parked_before.select("order_id"), "order_id", "left_anti")
     store.write_snapshot(parked_before.unionByName(new_orphans), ORDER_ORPHANS, load_id)
-    validated.unpersist()
     return rows
 
 
@@ -210,14 +195,15 @@ def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
                  rules: tuple[Q.Rule, ...] = Q.RULES) -> DataFrame:
     """Validate, quarantine, resolve and store one batch of ticket files, after the
     same batch's orders are stored (the order lookup reads the order facts)."""
-    validated = Q.validate(feed, K.TICKETS, rules).persist()
+    validated = store.stage(Q.validate(feed, K.TICKETS, rules), "tickets_validated", load_id)
     store.write_load(quarantine_rows(validated, K.TICKETS, load_id),
                      f"{QUARANTINE}/table=tickets", ["run_date", "load_id"])
     clean = X.with_ticket_measures(Q.clean_rows(validated))
     orders = store.read(ORDER_FACTS, ORDER_FACT_SCHEMA).select("order_id", "region_id")
     resolved = X.resolve_tickets(clean, orders, dims.agents, dims.customers, dims.drivers)
     before = stored_ids(store, TICKET_FACTS, "ticket_id", TICKET_FACT_SCHEMA, load_id)
-    rows = first_copy_status(resolved, "ticket_id", before, F.col("resolved")).persist()
+    rows = store.stage(first_copy_status(resolved, "ticket_id", before, F.col("resolved")),
+                       "tickets_status", load_id)
 
     times = {c: F.date_trunc("second", f"{c}_ts").cast("timestamp_ntz").alias(c)
              for c in ("sla_first_due_at", "sla_resolve_due_at", "first_response_at", "resolved_at")}
@@ -242,7 +228,6 @@ def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
         "source_file")
     new_orphans = new_orphans.join(parked_before.select("ticket_id"), "ticket_id", "left_anti")
     store.write_snapshot(parked_before.unionByName(new_orphans), TICKET_ORPHANS, load_id)
-    validated.unpersist()
     return rows
 
 
@@ -252,21 +237,86 @@ def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
 def load_events(store: Store, feed: DataFrame, load_id: int,
                 rules: tuple[Q.Rule, ...] = Q.RULES) -> DataFrame:
     """Validate ticket status events and append the new ones to the ticket history."""
-    validated = Q.validate(feed, K.TICKET_EVENTS, rules).persist()
+    validated = store.stage(Q.validate(feed, K.TICKET_EVENTS, rules), "events_validated", load_id)
     store.write_load(quarantine_rows(validated, K.TICKET_EVENTS, load_id),
                      f"{QUARANTINE}/table=ticket_events", ["run_date", "load_id"])
     clean = Q.clean_rows(validated).withColumn("event_time", C.parse_timestamp("event_ts"))
     before = stored_ids(store, TICKET_HISTORY, "event_id", HISTORY_SCHEMA, load_id)
-    rows = first_copy_status(clean, "event_id", before, F.lit(True))
+    rows = store.stage(first_copy_status(clean, "event_id", before, F.lit(True)),
+                       "events_status", load_id)
     history = rows.where(F.col("status_") == "loaded").select(
         "event_id", "ticket_id", X.as_long("agent_id").alias("agent_id"), "event_time",
         "old_status", "new_status", "notes", "source_file", F.col("arrival_ts").alias("load_hour"),
         F.lit(load_id).cast("bigint").alias("load_id"))
     store.write_load(history, TICKET_HISTORY, ["load_id"])
-    validated.unpersist()
     return rows
 
 
+# ---------------------------------------------------------------- metrics and bad files
+
+
+def feed_metrics(name: str, feed: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row for a feed batch: rows in, rejected, loaded, already loaded, orphaned."""
+    marks = feed.select(F.lit(1).alias("n"), F.lit(None).cast("string").alias("status_")) \
+        .unionByName(rows.select(F.lit(0).alias("n"), "status_"))
+    agg = marks.agg(
+        F.sum("n").cast("bigint").alias("rows_in"),
+        F.count_if(F.col("status_") == "loaded").alias("rows_loaded"),
+        F.count_if(F.col("status_") == "already_loaded").alias("rows_already_loaded"),
+        F.count_if(F.col("status_") == "orphaned").alias("rows_orphaned"),
+        F.count_if(F.col("status_").isNotNull()).alias("rows_clean"))
+    return agg.select(F.lit(name).alias("feed"), "rows_in",
+                      (F.coalesce("rows_in", F.lit(0)) - F.col("rows_clean")).alias("rows_rejected"),
+                      "rows_loaded", "rows_already_loaded", "rows_orphaned")
+
+
+def load_report(store: Store) -> DataFrame:
+    """Per feed, over committed loads: rows loaded, rejected, orphaned and skipped as
+    already loaded.  loaded + rejected + orphaned + skipped = rows delivered."""
+    m = store.committed(LOAD_METRICS)
+    return m.groupBy("feed").agg(
+        F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
+        F.sum("rows_rejected").cast("bigint").alias("rows_rejected"),
+        F.sum("rows_orphaned").cast("bigint").alias("rows_orphaned"),
+        F.sum("rows_already_loaded").cast("bigint").alias("rows_skipped"))
+
+
+def quarantine_bad_files(spark: SparkSession, store: Store, status: DataFrame, contract: K.Contract,
+                         load_id: int) -> DataFrame:
+    """Move every row of files that failed triage to the bad-files area.
+
+    ``status`` is the triage result (source_file, status, missing_columns).  Rows
+    of the rejected files are read by header group and written whole under a
+    folder named for the table and the write time; returns what was written.
+    """
+    bad = status.where(F.col("status") == "MISSING_COLUMNS")
+    reason = F.concat(F.lit(f"[{contract.name}] missing columns: "),
+                      F.array_join(F.split("missing_columns", ","), ", "))
+    # One entry per rejected file: the file names drive the header-group reads.
+    bad_files = [(r["source_file"], r["reason"]) for r in
+                 bad.select("source_file", reason.alias("reason")).collect()]
+    if not bad_files:
+        return spark.createDataFrame(
+            [], f"run_date date, source_file string, {contract.key} string, rejection_reason string")
+    reasons = spark.createDataFrame(bad_files, "source_file string, rejection_reason string")
+    heads = FS.first_lines(spark, [f for f, _ in bad_files]).collect()
+    groups: dict[str, list[str]] = {}
+    for h in heads:
+        groups.setdefault(h["header"], []).append(h["source_file"])
+    frames = [FS.read_csv_text(spark, paths) for paths in groups.values()]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f, allowMissingColumns=True)
+    rows = rows.withColumn("source_file", FS.plain("source_file")).join(reasons, "source_file")
+    stamp = F.date_format(F.current_timestamp(), "yyyyMMdd'T'HHmmss")
+    out = rows.withColumns({"run_date": C.arrival_date("source_file"),
+                            "stored_as": F.concat(F.lit(f"{contract.name}_"), stamp),
+                            "load_id": F.lit(load_id).cast("bigint")})
+    store.write_load(out, BAD_FILES, ["run_date", "stored_as", "load_id"])
+    stored = store.read(BAD_FILES).where(F.col("load_id") == load_id)
+    return stored.select("run_date", "source_file", contract.key, "rejection_reason")
+
+
 # ---------------------------------------------------------------- the run
 
 
@@ -284,23 +334,19 @@ def pending_files(store: Store, feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_hourly(store: Store, feeds: dict[str, DataFrame], dims: Dimensions,
-               files: DataFrame | None = None, commit: bool = True,
-               rules: tuple[Q.Rule, ...] = Q.RULES) -> int | None:
+               files: DataFrame | None = None, rules: tuple[Q.Rule, ...] = Q.RULES) -> int | None:
     """Load pending feed files (optionally only those in ``files``) as one batch.
 
     ``feeds`` maps 'orders', 'tickets', 'ticket_events' to landed rows with
     ``source_file``.  Returns the load id, or None when nothing was pending.
-    With ``commit`` false the run stops just before its commit point, as a
-    crash would, leaving the files pending.
     """
     pending = pending_files(store, feeds)
     if files is not None:
         pending = pending.join(files.select("source_file"), "source_file", "left_semi")
-    pending = pending.persist()
+    load_id = store.next_load_id()
+    pending = store.stage(pending, "pending_files", load_id)
     if pending.isEmpty():
-        pending.unpersist()
         return None
-    load_id = next_load_id(store)
     batch = {name: with_arrival(df.join(pending, "source_file", "left_semi"))
              for name, df in feeds.items()}
 
@@ -309,14 +355,15 @@ def run_hourly(store: Store, feeds: dict[str, DataFrame], dims: Dimensions,
         "load_id", F.lit(load_id).cast("bigint"))
     store.write_load(metrics, HOUR_METRICS, ["load_id"])
     tickets = load_tickets(store, batch["tickets"], dims, load_id, rules)
-    load_events(store, batch["ticket_events"], load_id, rules)
-    orders.unpersist()
-    tickets.unpersist()
-    if commit:
-        store.append(pending.select(F.lit(load_id).cast("bigint").alias("load_id"), "source_file"),
-                     PROGRESS)
-        commit_load(store, load_id, "hourly", "feeds")
-    pending.unpersist()
+    events = load_events(store, batch["ticket_events"], load_id, rules)
+    report = feed_metrics("orders", batch["orders"], orders).unionByName(
+        feed_metrics("tickets", batch["tickets"], tickets)).unionByName(
+        feed_metrics("ticket_events", batch["ticket_events"], events))
+    store.write_load(report.withColumn("load_id", F.lit(load_id).cast("bigint")), LOAD_METRICS,
+                     ["load_id"])
+    store.append(pending.select(F.lit(load_id).cast("bigint").alias("load_id"), "source_file"),
+                 PROGRESS)
+    store.commit_load(load_id, "hourly", "feeds")
     return load_id
 
 

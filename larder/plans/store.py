@@ -47,26 +47,80 @@ class Store:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(table)))
 
+    def stage(self, df: DataFrame, name: str, load_id: int) -> DataFrame:
+        """Write an intermediate result of a load and read it back.
+
+        This cuts the lineage: the load's later writes may replace files the
+        intermediate was computed from, and a lost executor never forces a
+        recomputation from them.  A rerun of the load overwrites its staging.
+        """
+        path = f"{self.root}/_staging/{name}/load_id={load_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table))
 
+    # ------------------------------------------------------------ load ids
+
+    LOADS = "_loads"
+    LOADS_SCHEMA = "load_id bigint, kind string, label string"
+
+    def next_load_id(self) -> int:
+        """One counter for every load: the last committed id plus one, so a load
+        that never committed is redone under the same id."""
+        last = self.read(self.LOADS, self.LOADS_SCHEMA).agg(F.max("load_id")).first()[0]
+        return 1 if last is None else int(last) + 1
+
+    def committed(self, table: str, schema: StructType | str | None = None) -> DataFrame | None:
+        """Rows of a per-load table written by committed loads only."""
+        df = self.read(table, schema)
+        if df is None:
+            return None
+        done = self.read(self.LOADS, self.LOADS_SCHEMA).select("load_id")
+        return df.join(done, "load_id", "left_semi")
+
+    def commit_load(self, load_id: int, kind: str, label: str) -> None:
+        """The commit point of a load: its writes become visible to readers."""
+        row = self.spark.createDataFrame([(load_id, kind, label)], self.LOADS_SCHEMA)
+        self.append(row, self.LOADS)
+
     # ------------------------------------------------------------ snapshots
 
-    def write_snapshot(self, df: DataFrame, table: str, version: int) -> None:
+    def write_snapshot(self, df: DataFrame, table: str, version: int, mark: bool = True) -> None:
+        """Write one version of a table; ``mark`` false leaves the marking to
+        ``mark_snapshots`` so a load marks all its snapshots in one write."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/version={version}")
-        marker = self.spark.range(1).select(F.lit(table).alias("table"),
-                                            F.lit(version).cast("bigint").alias("version"),
-                                            F.current_timestamp().alias("written_at"))
+        if mark:
+            self.mark_snapshots([table], version)
+
+    def mark_snapshots(self, tables: list[str], version: int) -> None:
+        rows = [(t, version) for t in tables]
+        marker = self.spark.createDataFrame(rows, "table string, version bigint").withColumn(
+            "written_at", F.current_timestamp())
         self.append(marker, "_snapshots")
 
+    def versions(self, before: int) -> dict[str, int]:
+        """Latest version of every table below ``before``: one small read per load."""
+        marks = self.read("_snapshots")
+        if marks is None:
+            return {}
+        rows = marks.where(F.col("version") < before).groupBy("table").agg(
+            F.max("version").alias("v")).collect()
+        return {r["table"]: int(r["v"]) for r in rows}
+
     def current_version(self, table: str, before: int | None = None) -> int | None:
-        """Latest committed version, or the latest one below ``before``."""
+        """Latest version written by a committed load, or the latest one below
+        ``before`` (every id below a running load's id is committed)."""
         marks = self.read("_snapshots")
         if marks is None:
             return None
         marks = marks.where(F.col("table") == table)
         if before is not None:
             marks = marks.where(F.col("version") < before)
+        else:
+            done = self.read(self.LOADS, self.LOADS_SCHEMA).select(F.col("load_id").alias("version"))
+            marks = marks.join(done, "version", "left_semi")
         return marks.agg(F.max("version")).first()[0]
 
     def read_snapshot(self, table: str, schema: StructType | str,

@@ -53,7 +53,7 @@ def append_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pass finds every id stored and appends nothing."""
     store = run_feeds(spark, sf_dir, "append_facts")
     wh = Warehouse(spark, sf_dir)
-    again = H.next_load_id(store)
+    again = store.next_load_id()
     H.load_orders(store, with_arrival(wh.land.table(K.ORDERS.table)), dimensions_of(wh), again)
     return store.read(H.ORDER_FACTS).select("order_id", "source_file", "load_hour")
 
