@@ -6,10 +6,40 @@ code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+
+def expression_cache(fn):
+    """Build an expression once per running SparkContext and set of plain arguments.
+
+    Every Column constructor is a call into the JVM; validation alone builds
+    thousands of them, so rebuilding identical expressions for each query costs
+    more than running the query on small inputs.  Expressions are unresolved and
+    immutable, so one can serve any number of DataFrames.  Calls with a Column
+    argument are not cached.
+    """
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args):
+        if any(isinstance(a, Column) for a in args):
+            return fn(*args)
+        key = (id(SparkContext._active_spark_context),) + args
+        try:
+            hit = cache.get(key)
+        except TypeError:
+            return fn(*args)
+        if hit is None:
+            hit = cache[key] = fn(*args)
+        return hit
+
+    return wrapper
+
 # Text accepted as a timestamp: ISO date and time, space or 'T' between them,
 # optional fraction of seconds.  Spark's own cast accepts much more
 # (single-digit months, missing seconds), so the shape is checked first.
@@ -35,17 +65,20 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@expression_cache
 def strip(c: str | Column) -> Column:
     """Remove surrounding whitespace, as Python's str.strip does."""
     return F.btrim(col_(c).cast("string"), F.lit(WHITESPACE))
 
 
+@expression_cache
 def parse_timestamp(c: str | Column) -> Column:
     """Trimmed ISO date-time text to timestamp_ntz; null when it is not a real instant."""
     t = strip(c)
     return F.when(t.rlike(ISO_TIMESTAMP), t.try_cast("timestamp_ntz"))
 
 
+@expression_cache
 def parse_date_or_timestamp(c: str | Column) -> Column:
     """Like parse_timestamp, but a plain ISO date is accepted too (midnight)."""
     t = strip(c)
@@ -57,19 +90,23 @@ def whole_seconds(c: str | Column) -> Column:
     return F.date_trunc("second", col_(c)).cast("timestamp_ntz")
 
 
+@expression_cache
 def is_placeholder(c: str | Column) -> Column:
     return F.lower(strip(c)).isin(DATE_PLACEHOLDERS)
 
 
+@expression_cache
 def is_number_text(c: str | Column) -> Column:
     """True when the value's text parses as a decimal number ('12.5' and '12.0' pass)."""
     return strip(c).try_cast(DecimalType(38, 9)).isNotNull()
 
 
+@expression_cache
 def is_boolean_text(c: str | Column) -> Column:
     return F.lower(strip(c)).isin(BOOLEAN_SPELLINGS)
 
 
+@expression_cache
 def as_number(c: str | Column) -> Column:
     """Numeric value of a column that may hold text; null when it is not a number."""
     return strip(c).try_cast("double")
@@ -80,6 +117,7 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MINUTE", col_(start), col_(end))
 
 
+@expression_cache
 def date_key(c: str | Column) -> Column:
     """yyyymmdd integer key of a date or timestamp."""
     return F.date_format(col_(c), "yyyyMMdd").cast("int")
@@ -120,6 +158,7 @@ def count_true(flags: list[Column]) -> Column:
     return total
 
 
+@expression_cache
 def arrival_date(path: str | Column) -> Column:
     """Arrival date from a feed path 'stream/YYYY-MM-DD/HH/<name>-<token>.<ext>'."""
     return F.to_date(
@@ -127,17 +166,20 @@ def arrival_date(path: str | Column) -> Column:
     )
 
 
+@expression_cache
 def arrival_hour(path: str | Column) -> Column:
     return F.regexp_extract(col_(path), r"stream/[0-9]{4}-[0-9]{2}-[0-9]{2}/([0-9]{2})/", 1).try_cast(
         "int"
     )
 
 
+@expression_cache
 def arrival_time(path: str | Column) -> Column:
     """Arrival folder as a timestamp (date plus hour)."""
     return F.timestamp_add("HOUR", arrival_hour(path), arrival_date(path).cast("timestamp_ntz"))
 
 
+@expression_cache
 def feed_name(path: str | Column) -> Column:
     """Feed named by a file: 'orders' for '.../orders-1a2b.json'."""
     return F.regexp_extract(col_(path), r"/([A-Za-z_]+)-[^/]*$", 1)

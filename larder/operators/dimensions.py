@@ -50,28 +50,30 @@ def daily_rows(valid: DataFrame, contract: Contract, date_col: str = "batch_date
     """One valid row per key and date (the first file and line if a date has several)."""
     order = [F.col(date_col)] + [F.col(c) for c in ("source_file", "line_no") if c in valid.columns]
     w = Window.partitionBy(contract.key, date_col).orderBy(*order)
-    return valid.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return valid.select("*", F.row_number().over(w).alias("_rn")).where("_rn = 1").drop("_rn")
 
 
-def change_flags(daily: DataFrame, contract: Contract, date_col: str = "batch_date") -> DataFrame:
-    """Per key and date: ``changed`` against the previous valid date and ``changed_columns``
-    in tracked order; the first date of a key has ``prev_date`` null."""
+def change_columns(contract: Contract, date_col: str = "batch_date") -> list[Column]:
+    """``prev_date``, ``changed`` and ``changed_columns`` against the previous valid
+    date of the same key, as expressions over one window."""
     w = Window.partitionBy(contract.key).orderBy(date_col)
-    out = daily.withColumn("prev_date", F.lag(date_col).over(w))
+    prev_date = F.lag(date_col).over(w)
     diffs = []
     for column, scale in contract.tracked:
         cur = compare_value(column, scale)
-        out = out.withColumn(f"_prev_{column}", F.lag(cur).over(w))
-        diffs.append((~cur.eqNullSafe(F.col(f"_prev_{column}")), column))
+        diffs.append((~cur.eqNullSafe(F.lag(cur).over(w)), column))
     changed = F.lit(False)
     for d, _ in diffs:
         changed = changed | d
-    out = out.withColumn("changed", F.when(F.col("prev_date").isNotNull(), changed))
-    out = out.withColumn(
-        "changed_columns",
-        F.when(F.col("prev_date").isNotNull(), C.joined_names([(d, n) for d, n in diffs], ",")),
-    )
-    return out.drop(*[f"_prev_{c}" for c, _ in contract.tracked])
+    has_prev = prev_date.isNotNull()
+    return [prev_date.alias("prev_date"), F.when(has_prev, changed).alias("changed"),
+            F.when(has_prev, C.joined_names(diffs, ",")).alias("changed_columns")]
+
+
+def change_flags(daily: DataFrame, contract: Contract, date_col: str = "batch_date") -> DataFrame:
+    """Per key and date: ``changed`` against the previous valid date and ``changed_columns``
+    in tracked order; the first date of a key has ``prev_date`` null."""
+    return daily.select("*", *change_columns(contract, date_col))
 
 
 def scd2_versions(valid: DataFrame, contract: Contract, date_col: str = "batch_date",

@@ -19,6 +19,7 @@ from larder.functions import columns as C
 ON_TIME_MINUTES = 45
 
 
+@C.expression_cache
 def as_long(c: str | Column) -> Column:
     """Integer id from a value that may be text or a float such as '12.0'; a
     fractional or non-numeric id gives null."""
@@ -26,6 +27,7 @@ def as_long(c: str | Column) -> Column:
     return F.when(d == F.floor(d), d.cast("bigint"))
 
 
+@C.expression_cache
 def money(c: str | Column, precision: int = 12) -> Column:
     """Money as decimal(precision, 2), rounded half-up; null when it needs more
     integer digits than the type holds."""
@@ -72,25 +74,20 @@ def delivery_sla(created: Column, delivered: Column, target: int = ON_TIME_MINUT
 
 
 def with_order_measures(valid: DataFrame, target: int = ON_TIME_MINUTES) -> DataFrame:
-    """Valid orders with typed ids, times, money and delivery measures."""
+    """Valid orders with typed ids, times, money and delivery measures (one projection)."""
     created = C.parse_timestamp("order_created_at")
     delivered = C.parse_timestamp("delivered_at")
-    out = valid.withColumns({
-        "customer_id": as_long("customer_id"),
-        "restaurant_id": as_long("restaurant_id"),
-        "driver_id": as_long("driver_id"),
-        "region_id": as_long("region_id"),
-        "created_ts": created,
-        "delivered_ts": delivered,
-    })
-    out = out.withColumns({
-        "order_date": F.to_date("created_ts"),
-        "order_date_id": C.date_key("created_ts"),
-        "order_time": C.whole_seconds("created_ts"),
-        "delivery_time": C.whole_seconds("delivered_ts"),
-        "order_amount_billed": money("total_amount", 12),
-    })
-    return out.select("*", *delivery_sla(F.col("created_ts"), F.col("delivered_ts"), target))
+    typed = {c: as_long(c).alias(c) for c in ("customer_id", "restaurant_id", "driver_id",
+                                              "region_id")}
+    rest = [F.col(c) for c in valid.columns if c not in typed]
+    return valid.select(
+        *rest, *typed.values(),
+        created.alias("created_ts"), delivered.alias("delivered_ts"),
+        F.to_date(created).alias("order_date"), C.date_key(created).alias("order_date_id"),
+        C.whole_seconds(created).alias("order_time"),
+        C.whole_seconds(delivered).alias("delivery_time"),
+        money("total_amount", 12).alias("order_amount_billed"),
+        *delivery_sla(created, delivered, target))
 
 
 def resolve_orders(orders: DataFrame, customers: DataFrame, drivers: DataFrame,
@@ -102,26 +99,19 @@ def resolve_orders(orders: DataFrame, customers: DataFrame, drivers: DataFrame,
     values.  Adds the three orphan flags, ``unmatched_fk_count``,
     ``rejection_reason`` ('Cust', 'Rest', 'Driv') and ``resolved``.
     """
-    rest = restaurants.select("restaurant_id").distinct().withColumn("restaurant_known", F.lit(True))
+    rest = restaurants.select("restaurant_id").distinct().withColumn("_rest", F.lit(True))
     j = (orders.join(customers, "customer_id", "left")
          .join(rest, "restaurant_id", "left")
          .join(drivers, "driver_id", "left"))
-    flags = [F.col("customer_sk").isNull(), F.col("restaurant_known").isNull(),
-             F.col("driver_sk").isNull()]
-    j = j.withColumns({
-        "restaurant_known": F.coalesce(F.col("restaurant_known"), F.lit(False)),
-        "is_customer_sk_orphan": flags[0],
-        "is_restaurant_sk_orphan": flags[1],
-        "is_driver_sk_orphan": flags[2],
-    })
-    return j.withColumns({
-        "unmatched_fk_count": C.count_true([F.col("is_customer_sk_orphan"),
-                                            F.col("is_restaurant_sk_orphan"),
-                                            F.col("is_driver_sk_orphan")]),
-        "rejection_reason": C.joined_names([(F.col("is_customer_sk_orphan"), "Cust"),
-                                            (F.col("is_restaurant_sk_orphan"), "Rest"),
-                                            (F.col("is_driver_sk_orphan"), "Driv")]),
-    }).withColumn("resolved", F.col("unmatched_fk_count") == 0)
+    flags = [(F.col("customer_sk").isNull(), "Cust"), (F.col("_rest").isNull(), "Rest"),
+             (F.col("driver_sk").isNull(), "Driv")]
+    count = C.count_true([f for f, _ in flags])
+    return j.select(
+        *[c for c in j.columns if c != "_rest"],
+        F.col("_rest").isNotNull().alias("restaurant_known"),
+        flags[0][0].alias("is_customer_sk_orphan"), flags[1][0].alias("is_restaurant_sk_orphan"),
+        flags[2][0].alias("is_driver_sk_orphan"), count.alias("unmatched_fk_count"),
+        C.joined_names(flags).alias("rejection_reason"), (count == 0).alias("resolved"))
 
 
 ORDER_FACT_COLUMNS = ["order_id", "order_date_id", "customer_sk", "restaurant_id", "driver_sk",
@@ -161,19 +151,20 @@ def ticket_sla(created: Column, response: Column, resolved: Column, due: Column)
 
 
 def with_ticket_measures(valid: DataFrame) -> DataFrame:
-    """Valid tickets with typed ids, whole-second times, refunds and SLA measures."""
+    """Valid tickets with typed ids, parsed times, refunds and SLA measures (one projection)."""
     ids = ["customer_id", "driver_id", "restaurant_id", "agent_id", "reason_id", "priority_id",
            "channel_id"]
-    out = valid.withColumns({c: as_long(c) for c in ids})
-    out = out.withColumns({f"{t}_ts": C.parse_timestamp(t) for t in TICKET_TIMES})
-    out = out.withColumns({
-        "created_date": F.to_date("created_at_ts"),
-        "created_date_id": C.date_key("created_at_ts"),
-        "ticket_create_time": C.whole_seconds("created_at_ts"),
-        "refund": F.coalesce(money("refund_amount", 12), F.lit(0).cast(DecimalType(12, 2))),
-    })
-    return out.select("*", *ticket_sla(F.col("created_at_ts"), F.col("first_response_at_ts"),
-                                       F.col("resolved_at_ts"), F.col("sla_resolve_due_at_ts")))
+    ts = {t: C.parse_timestamp(t) for t in TICKET_TIMES}
+    rest = [F.col(c) for c in valid.columns if c not in ids]
+    return valid.select(
+        *rest, *[as_long(c).alias(c) for c in ids],
+        *[e.alias(f"{t}_ts") for t, e in ts.items()],
+        F.to_date(ts["created_at"]).alias("created_date"),
+        C.date_key(ts["created_at"]).alias("created_date_id"),
+        C.whole_seconds(ts["created_at"]).alias("ticket_create_time"),
+        F.coalesce(money("refund_amount", 12), F.lit(0).cast(DecimalType(12, 2))).alias("refund"),
+        *ticket_sla(ts["created_at"], ts["first_response_at"], ts["resolved_at"],
+                    ts["sla_resolve_due_at"]))
 
 
 def ticket_fact(valid: DataFrame) -> DataFrame:
@@ -198,26 +189,24 @@ def resolve_tickets(tickets: DataFrame, loaded_orders: DataFrame, agents: DataFr
     is loaded and its agent known; customer and driver keys may stay null.
     The region always comes from the order.
     """
-    orders = loaded_orders.select("order_id", F.col("region_id").alias("order_region_id")) \
-        .withColumn("order_found", F.lit(True))
+    orders = loaded_orders.select("order_id", F.col("region_id").alias("_order_region"),
+                                  F.lit(True).alias("_order"))
     t = tickets.drop("region_id") if "region_id" in tickets.columns else tickets
     j = (t.join(orders, "order_id", "left")
          .join(agents, "agent_id", "left")
          .join(customers, "customer_id", "left")
          .join(drivers, "driver_id", "left"))
-    j = j.withColumns({
-        "order_found": F.coalesce(F.col("order_found"), F.lit(False)),
-        "region_id": F.col("order_region_id"),
-    }).drop("order_region_id")
-    j = j.withColumns({
-        "is_order_id_orphan": ~F.col("order_found"),
-        "is_agent_sk_orphan": F.col("agent_sk").isNull(),
-    })
-    return j.withColumns({
-        "unmatched_fk_count": C.count_true([F.col("is_order_id_orphan"), F.col("is_agent_sk_orphan")]),
-        "rejection_reason": F.when(F.col("is_order_id_orphan"), F.lit("Missing Order"))
-        .when(F.col("is_agent_sk_orphan"), F.lit("Missing Agent")),
-    }).withColumn("resolved", F.col("unmatched_fk_count") == 0)
+    missing_order = F.col("_order").isNull()
+    missing_agent = F.col("agent_sk").isNull()
+    count = C.count_true([missing_order, missing_agent])
+    return j.select(
+        *[c for c in j.columns if c not in ("_order", "_order_region")],
+        (~missing_order).alias("order_found"), F.col("_order_region").alias("region_id"),
+        missing_order.alias("is_order_id_orphan"), missing_agent.alias("is_agent_sk_orphan"),
+        count.alias("unmatched_fk_count"),
+        F.when(missing_order, F.lit("Missing Order")).when(missing_agent, F.lit("Missing Agent"))
+        .alias("rejection_reason"),
+        (count == 0).alias("resolved"))
 
 
 TICKET_FACT_COLUMNS = ["ticket_id", "order_id", "created_date_id", "customer_sk", "restaurant_id",

@@ -101,6 +101,7 @@ def missing_columns(observed: list[str], contract: Contract) -> list[str]:
     return [c for c in contract.required if c not in seen]
 
 
+@C.expression_cache
 def null_reason(contract: Contract) -> Column:
     """'Null: <col>; ' for every null required column, in contract order."""
     parts = [F.when(F.col(c).isNull(), F.lit(f"Null: {c}; ")).otherwise(F.lit(""))
@@ -108,6 +109,7 @@ def null_reason(contract: Contract) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
+@C.expression_cache
 def dtype_reason(contract: Contract) -> Column:
     parts = []
     for name, kind in contract.columns:
@@ -149,26 +151,47 @@ def row_order(df: DataFrame, contract: Contract) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in contract.column_names if c in df.columns]
 
 
+def duplicate_of_previous(key: str, file_col: str, order: list[Column]) -> Column:
+    """True for every row after the first with the same key in the same file.
+
+    The window is partitioned by the key alone and ordered by file, then by row
+    order, so a row repeats its key in its file exactly when the previous row of
+    the key comes from the same file.  Partitioning by the key alone lets the
+    later per-key steps (earliest file wins, type 2 change detection) reuse the
+    same shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(file_col), *order)
+    return F.coalesce(F.lag(file_col).over(w) == F.col(file_col), F.lit(False))
+
+
 def duplicate_flag(df: DataFrame, contract: Contract, file_col: str = "source_file") -> Column:
     """True for every row after the first with the same key in the same file."""
-    w = Window.partitionBy(file_col, contract.key).orderBy(*row_order(df, contract))
-    return F.row_number().over(w) > 1
+    return duplicate_of_previous(contract.key, file_col, row_order(df, contract))
+
+
+def schema_reason(df: DataFrame, contract: Contract, file_col: str = "source_file") -> Column:
+    """The schema checks' reason as one expression (null when the row passes)."""
+    return schema_reason_for(tuple(df.columns), contract, file_col)
+
+
+@C.expression_cache
+def schema_reason_for(columns: tuple[str, ...], contract: Contract, file_col: str) -> Column:
+    nulls = null_reason(contract)
+    order = ([F.col("line_no").asc_nulls_last()] if "line_no" in columns else
+             [F.col(c).asc_nulls_first() for c in contract.column_names if c in columns])
+    dup = duplicate_of_previous(contract.key, file_col, order)
+    flagged = (nulls != "") | dup
+    reason = F.trim(F.concat(
+        nulls,
+        F.when(dup, F.lit(f"duplicate:{contract.key}")).otherwise(F.lit("")),
+        F.when(flagged, F.lit("")).otherwise(dtype_reason(contract)),
+    ))
+    return F.when(reason != "", reason)
 
 
 def schema_check(df: DataFrame, contract: Contract, file_col: str = "source_file") -> DataFrame:
     """Add ``schema_reason`` (null when the row passes the schema checks)."""
-    out = df.withColumn("_nulls", null_reason(contract)).withColumn(
-        "_dup", duplicate_flag(df, contract, file_col)
-    )
-    flagged = (F.col("_nulls") != "") | F.col("_dup")
-    reason = F.trim(
-        F.concat(
-            F.col("_nulls"),
-            F.when(F.col("_dup"), F.lit(f"duplicate:{contract.key}")).otherwise(F.lit("")),
-            F.when(flagged, F.lit("")).otherwise(dtype_reason(contract)),
-        )
-    )
-    return out.withColumn("schema_reason", F.when(reason != "", reason)).drop("_nulls", "_dup")
+    return df.select("*", schema_reason(df, contract, file_col).alias("schema_reason"))
 
 
 # ---------------------------------------------------------------- business rules
@@ -184,10 +207,16 @@ def date_fails(c: Column, kind: str) -> Column:
 def violations(df: DataFrame, rules: tuple[Rule, ...] = RULES,
                contract: Contract | None = None) -> Column:
     """Array of (check, column, reason) for every failing rule; columns in table order."""
+    return violations_for(tuple(df.columns), rules, contract)
+
+
+@C.expression_cache
+def violations_for(columns: tuple[str, ...], rules: tuple[Rule, ...],
+                   contract: Contract | None) -> Column:
     kinds = dict(contract.columns) if contract is not None else {}
     items = []
     for rule in rules:
-        for name in df.columns:
+        for name in columns:
             if name in rule.columns:
                 c = F.col(name)
                 reason = f"{rule.check}:{name}{rule.detail}"
@@ -209,9 +238,12 @@ def business_check(df: DataFrame, rules: tuple[Rule, ...] = RULES,
     v = violations(df, rules, contract)
     if only_where is not None:
         v = F.when(only_where, v)
-    out = df.withColumn("violations", v)
+    return df.select("*", v.alias("violations")).select("*", business_reason().alias("business_reason"))
+
+
+def business_reason() -> Column:
     joined = F.array_join(F.transform(F.col("violations"), lambda x: x["reason"]), "; ")
-    return out.withColumn("business_reason", F.when(F.size("violations") > 0, joined))
+    return F.when(F.size("violations") > 0, joined)
 
 
 # ---------------------------------------------------------------- the split
@@ -222,20 +254,18 @@ def validate(df: DataFrame, contract: Contract, rules: tuple[Rule, ...] = RULES,
     """Run schema checks then business rules.
 
     Adds ``schema_reason``, ``violations``, ``business_reason``, ``stage``
-    ('schema', 'business' or null), ``reason`` and ``is_clean``.
+    ('schema', 'business' or null), ``reason`` and ``is_clean``, in three
+    projections over one window.
     """
-    checked = schema_check(df, contract, file_col)
-    checked = business_check(checked, rules, only_where=F.col("schema_reason").isNull(),
-                             contract=contract)
-    return (
-        checked.withColumn(
-            "stage",
-            F.when(F.col("schema_reason").isNotNull(), F.lit("schema"))
-            .when(F.col("business_reason").isNotNull(), F.lit("business")),
-        )
-        .withColumn("reason", F.coalesce("schema_reason", "business_reason"))
-        .withColumn("is_clean", F.col("stage").isNull())
-    )
+    checked = df.select("*", schema_reason(df, contract, file_col).alias("schema_reason"))
+    v = F.when(F.col("schema_reason").isNull(), violations(checked, rules, contract))
+    checked = checked.select("*", v.alias("violations"))
+    b = business_reason()
+    stage = (F.when(F.col("schema_reason").isNotNull(), F.lit("schema"))
+             .when(b.isNotNull(), F.lit("business")))
+    return checked.select("*", b.alias("business_reason"), stage.alias("stage"),
+                          F.coalesce(F.col("schema_reason"), b).alias("reason"),
+                          stage.isNull().alias("is_clean"))
 
 
 def clean_rows(validated: DataFrame) -> DataFrame:

@@ -27,8 +27,31 @@ from larder.sources.tables import ARRIVAL_ORDER, Landing
 
 
 class Warehouse:
+    """Shared frames over one landing root.
+
+    Instances are reused per session, root, rule set and date filter (see
+    ``__new__``): the frames are lazy plans, so sharing them costs nothing and
+    spares every query rebuilding the same validation and dimension plans.  The
+    landed tables are read-only inputs; a new session sees newly landed files.
+    """
+
+    _instances: dict = {}
+
+    def __new__(cls, spark: SparkSession, root: str, rules: tuple[Q.Rule, ...] = Q.RULES,
+                batch_dates: list[str] | None = None):
+        key = (id(spark), root, id(rules), tuple(batch_dates) if batch_dates else None)
+        inst = cls._instances.get(key)
+        if inst is None:
+            inst = super().__new__(cls)
+            inst._ready = False
+            cls._instances[key] = inst
+        return inst
+
     def __init__(self, spark: SparkSession, root: str, rules: tuple[Q.Rule, ...] = Q.RULES,
                  batch_dates: list[str] | None = None):
+        if self._ready:
+            return
+        self._ready = True
         self.spark = spark
         self.land = Landing(spark, root)
         self.rules = rules

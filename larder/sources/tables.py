@@ -6,9 +6,11 @@ Hourly feeds get their arrival date, hour and ordering key from the path.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from larder.functions import columns as C
 
@@ -16,22 +18,25 @@ from larder.functions import columns as C
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table; floating NaN is treated as a missing value."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return df.select(*nan_as_null(df.schema.json()))
+
+
+@C.expression_cache
+def nan_as_null(schema_json: str) -> list:
     out = []
-    for f in df.schema.fields:
+    for f in StructType.fromJson(json.loads(schema_json)).fields:
         if isinstance(f.dataType, (DoubleType, FloatType)):
             out.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
         else:
             out.append(F.col(f.name))
-    return df.select(*out)
+    return out
 
 
 def with_arrival(df: DataFrame, path_col: str = "source_file") -> DataFrame:
     """Tag feed rows with their arrival folder: date, hour and hour as a timestamp."""
-    return (
-        df.withColumn("arrival_date", C.arrival_date(path_col))
-        .withColumn("arrival_hour", C.arrival_hour(path_col))
-        .withColumn("arrival_ts", C.arrival_time(path_col))
-    )
+    return df.select("*", C.arrival_date(path_col).alias("arrival_date"),
+                     C.arrival_hour(path_col).alias("arrival_hour"),
+                     C.arrival_time(path_col).alias("arrival_ts"))
 
 
 ARRIVAL_ORDER = ["arrival_date", "arrival_hour", "source_file"]
