@@ -11,6 +11,7 @@ from larder.functions import columns as C
 from larder.operators import dimensions as D
 from larder.operators import privacy as P
 from larder.plans.model import Warehouse
+from larder.queries import warehouse_sql as S
 from larder.session import new_run_dir
 from larder.sources.tables import Landing
 
@@ -144,3 +145,52 @@ def pii_masking(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.struct("batch_date", (-F.col("line_no")).alias("neg_line"))).alias("r"))
     return P.masked_contacts(latest.select("customer_id", "r.email", "r.phone"), "customer_id",
                              "email", "phone")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DIM_DATE_SQL = f"""
+with bounds as (
+  select min(cast({S.ts('order_created_at')} as date)) as lo,
+         max(cast({S.ts('order_created_at')} as date)) as hi from order_feed),
+days as (select cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as d from bounds)
+select cast(strftime(d, '%Y%m%d') as integer) as date_id, d as full_date,
+  strftime(d, '%A') as day_of_week, cast(month(d) as integer) as month,
+  strftime(d, '%B') as month_name, cast(quarter(d) as integer) as quarter,
+  cast(year(d) as integer) as year, dayofweek(d) in (0, 6) as is_weekend
+from days
+"""
+
+PII_MASKING_SQL = """
+with latest as (
+  select customer_id, email, phone from customer_snapshot
+  qualify row_number() over (partition by customer_id order by batch_date desc, line_no) = 1)
+select customer_id,
+  case when email is null then null when strpos(email, '@') = 0 then '***'
+       else left(split_part(email, '@', 1), 1) || '***' || substr(email, strpos(email, '@')) end
+    as masked_email,
+  case when phone is null then null
+       else repeat('*', greatest(length(phone) - 2, 0)) || right(phone, 2) end as masked_phone
+from latest
+"""
+
+CURRENT_DIMENSION_KEYS_SQL = "with " + S.DIMENSION_KEYS + """
+select 'customer' as dimension, customer_id as business_id, customer_sk as surrogate_key
+from customer_keys
+union all select 'driver', driver_id, driver_sk from driver_keys
+union all select 'agent', agent_id, agent_sk from agent_keys
+"""
+
+PII_VAULT_SQL = "with " + S.VALID_CUSTOMERS + """
+select customer_id, full_name, email, phone, min(batch_date) as first_seen
+from valid_customers group by 1, 2, 3, 4
+"""
+
+DROP_LOADED_KEYS_SQL = "with " + S.VALID_RESTAURANTS + """
+select restaurant_id, restaurant_name, category_id, price_tier,
+  cast(rating_avg as decimal(3,2)) as rating_avg,
+  cast(prep_time_avg_min as decimal(5,2)) as prep_time_avg_min, is_active,
+  batch_date as inserted_on
+from valid_restaurants
+qualify row_number() over (partition by restaurant_id order by batch_date, source_file, line_no) = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder import contracts as K
 from larder.operators import facts as X
 from larder.plans.model import Warehouse
+from larder.queries import warehouse_sql as S
 
 BATCH_DATES = ["2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05"]
 
@@ -94,3 +95,65 @@ def replay_order_orphans_frame(spark: SparkSession, sf_dir: str, first: str) ->
     again = X.resolve_orders(full.valid_orders.join(parked, "order_id", "left_semi"),
                              full.customer_keys, full.driver_keys, full.restaurant_keys)
     return again
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ORDER_FACT_SQL = "with " + S.VALID_ORDERS + """
+select order_id, cast(strftime(created_ts, '%Y%m%d') as integer) as order_date_id, customer_id,
+  restaurant_id, driver_id, region_id, date_trunc('second', created_ts) as order_time,
+  date_trunc('second', delivered_ts) as delivery_time, billed as order_amount,
+  order_status as status
+from valid_orders
+"""
+
+DELIVERY_SLA_SQL = "with " + S.VALID_ORDERS + """
+select order_id, cast(minutes as integer) as delivery_duration_min, minutes <= 45 as is_on_time
+from valid_orders
+"""
+
+TICKET_SLA_SQL = "with " + S.VALID_TICKETS + """
+select ticket_id, cast(resolve_min as decimal(10,2)) as resolve_from_creating_min,
+  cast(date_sub('minute', response_ts, resolved_ts) as decimal(10,2)) as resolve_from_response_min,
+  cast(delay as decimal(10,2)) as delay_of_resolving,
+  coalesce(resolved_ts <= resolve_due_ts, false) as resolved_on_time
+from valid_tickets
+"""
+
+ORDER_KEY_LOOKUP_SQL = S.LOADED_ORDER_CTES + """
+select order_id, customer_sk, driver_sk, restaurant_known from resolved_orders
+"""
+
+ORDER_ORPHANS_SQL = S.LOADED_ORDER_CTES + """
+select order_id, customer_sk is null as is_customer_sk_orphan,
+  not restaurant_known as is_restaurant_sk_orphan, driver_sk is null as is_driver_sk_orphan,
+  cast((customer_sk is null)::int + (not restaurant_known)::int + (driver_sk is null)::int
+       as integer) as unmatched_fk_count,
+  concat_ws(', ', case when customer_sk is null then 'Cust' end,
+            case when not restaurant_known then 'Rest' end,
+            case when driver_sk is null then 'Driv' end) as rejection_reason
+from resolved_orders
+where customer_sk is null or not restaurant_known or driver_sk is null
+"""
+
+TICKET_KEY_LOOKUP_SQL = S.LOADED_TICKET_CTES + """
+select ticket_id, order_found, order_region_id as region_id, agent_sk, customer_sk, driver_sk
+from resolved_tickets
+"""
+
+TICKET_ORPHANS_SQL = S.LOADED_TICKET_CTES + """
+select ticket_id, not order_found as is_order_id_orphan, agent_sk is null as is_agent_sk_orphan,
+  cast((not order_found)::int + (agent_sk is null)::int as integer) as unmatched_fk_count,
+  case when not order_found then 'Missing Order' else 'Missing Agent' end as rejection_reason
+from resolved_tickets
+where not order_found or agent_sk is null
+"""
+
+CUSTOMER_ORPHAN_WAIT_SQL = "with " + S.VALID_ORDERS + "," + S.VALID_CUSTOMERS + """
+, first_valid as (select customer_id, min(batch_date) as first_valid_date
+                  from valid_customers group by 1)
+select o.order_id, o.customer_id, o.order_date, f.first_valid_date,
+  cast(f.first_valid_date - o.order_date as integer) as wait_days
+from valid_orders o left join first_valid f on o.customer_id = f.customer_id
+where f.first_valid_date is null or f.first_valid_date > o.order_date
+"""

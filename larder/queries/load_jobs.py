@@ -16,6 +16,7 @@ from larder.operators import quality as Q
 from larder.plans import hourly as H
 from larder.plans.model import Warehouse
 from larder.plans.store import Store
+from larder.queries import warehouse_sql as S
 from larder.session import new_run_dir
 from larder.sources.tables import Landing, with_arrival
 
@@ -100,3 +101,39 @@ def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
                      ["run_date", "load_id"])
     q = store.read(f"{H.QUARANTINE}/table=orders")
     return q.select("run_date", "source_file", *K.ORDERS.column_names, "rejection_reason")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STREAM_METRICS_SQL = S.LOADED_ORDER_CTES + f"""
+, clean as (
+  select f.*, k.customer_sk, d.driver_sk, r.restaurant_id is not null as restaurant_known
+  from orders_feed f
+  left join customer_keys k on f.customer_id = k.customer_id
+  left join driver_keys d on f.driver_id = d.driver_id
+  left join restaurant_keys r on f.restaurant_id = r.restaurant_id
+  where f.copy_no = 1 and {S.not_null(["f." + c for c in S.ORDER_COLS])}
+    and f.created_ts is not null and f.delivered_ts is not null and f.order_amount >= 0
+    and f.delivery_fee >= 0 and f.discount_amount >= 0 and f.total_amount >= 0),
+ranked as (
+  select *, customer_sk is not null and driver_sk is not null and restaurant_known as ok,
+    row_number() over (partition by order_id order by arrival_date, arrival_hour, source_file) as n,
+    first_value(customer_sk is not null and driver_sk is not null and restaurant_known)
+      over (partition by order_id order by arrival_date, arrival_hour, source_file) as first_ok
+  from clean),
+status as (
+  select arrival_date, arrival_hour,
+    case when n = 1 and ok then 'loaded' when n = 1 then 'orphaned'
+         when first_ok then 'already_loaded' else 'orphaned' end as s
+  from ranked),
+totals as (
+  select arrival_date, arrival_hour, count(distinct source_file) as files, count(*) as rows_in
+  from orders_feed group by 1, 2)
+select t.arrival_date, t.arrival_hour, t.files, t.rows_in,
+  count(s.s) as rows_clean, t.rows_in - count(s.s) as rows_rejected,
+  count(*) filter (where s.s = 'loaded') as rows_loaded,
+  count(*) filter (where s.s = 'already_loaded') as rows_already_loaded,
+  count(*) filter (where s.s = 'orphaned') as rows_orphaned
+from totals t left join status s on s.arrival_date = t.arrival_date and s.arrival_hour = t.arrival_hour
+group by 1, 2, 3, 4
+"""

@@ -138,3 +138,46 @@ from loaded_orders o left join order_refunds f on o.order_id = f.order_id
 left join {S.latest('region_snapshot', 'region_id')} r on o.region_id = r.region_id
 group by o.order_date, o.region_id, r.region_name
 """
+
+REFUNDS_PER_ORDER_SQL = """
+, order_refunds as (select order_id, sum(refund) as order_refunds from loaded_tickets group by 1)"""
+
+REVENUE_BY_RESTAURANT_SQL = S.LOADED_TICKET_CTES + REFUNDS_PER_ORDER_SQL + """
+, agg as (
+  select o.restaurant_id, count(*) as orders, cast(sum(o.billed) as decimal(18,2)) as revenue,
+    cast(sum(coalesce(f.order_refunds, 0)) as decimal(18,2)) as refunds
+  from loaded_orders o left join order_refunds f on o.order_id = f.order_id
+  group by o.restaurant_id)
+select restaurant_id, orders, revenue, refunds, cast(revenue - refunds as decimal(18,2)) as net_revenue,
+  cast(cast(revenue as double) / orders as decimal(12,2)) as avg_order_value,
+  cast(rank() over (order by revenue desc) as integer) as revenue_rank
+from agg
+"""
+
+PAYMENT_MIX_SQL = S.LOADED_ORDER_CTES + f"""
+, agg as (
+  select o.order_date, r.city_id, o.payment_method, count(*) as orders,
+    cast(sum(o.billed) as decimal(18,2)) as revenue
+  from loaded_orders o left join {S.latest('region_snapshot', 'region_id')} r
+    on o.region_id = r.region_id
+  group by 1, 2, 3)
+select order_date, city_id, payment_method, orders, revenue,
+  cast(orders / sum(orders) over (partition by order_date, city_id) as decimal(5,4)) as order_share
+from agg
+"""
+
+TOP_CUSTOMERS_SQL = S.LOADED_ORDER_CTES + """
+, agg as (
+  select customer_id, count(*) as orders, cast(sum(billed) as decimal(18,2)) as spend
+  from loaded_orders group by 1),
+ranked as (
+  select *, cast(row_number() over (order by orders desc, spend desc, customer_id) as integer) as rank
+  from agg)
+select r.customer_id, r.rank, r.orders, r.spend, v.segment_id
+from ranked r
+left join customer_keys k on r.customer_id = k.customer_id
+left join (select customer_id, batch_date, any_value(segment_id) as segment_id
+           from valid_customers group by 1, 2) v
+  on v.customer_id = k.customer_id and v.batch_date = k.start_date
+where r.rank <= 100
+"""

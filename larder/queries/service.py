@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from larder import contracts as K
 from larder.functions import columns as C
 from larder.plans.model import Warehouse
+from larder.queries import warehouse_sql as S
 from larder.sources.tables import ARRIVAL_ORDER, Landing
 from larder.operators import facts as X
 
@@ -121,3 +122,83 @@ def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
     return agg.join(reasons, "reason_id", "left").select(
         "reason_id", "reason_name", "reason_category_id", "tickets", "tickets_refunded", "refunds",
         F.col("typical_refund_pct").cast("double").alias("typical_refund_pct"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DELIVERY_SLA_BY_REGION_SQL = S.LOADED_ORDER_CTES + """
+select order_date, region_id, count(*) as orders,
+  count(*) filter (where minutes > 45) as late_orders,
+  cast(count(*) filter (where minutes > 45) / count(*) as decimal(5,4)) as late_rate,
+  cast(avg(minutes) as decimal(8,2)) as avg_duration_min,
+  cast(count(*) filter (where minutes > 45) / count(*) as decimal(5,4)) > 0.30 as breached
+from loaded_orders group by order_date, region_id
+"""
+
+TICKET_SLA_BY_PRIORITY_SQL = S.LOADED_TICKET_CTES + f"""
+select t.created_date, t.priority_id, p.priority_code, count(*) as tickets,
+  count(*) filter (where t.response_ts > t.first_due_ts) as first_response_breaches,
+  cast(count(*) filter (where t.response_ts > t.first_due_ts) / count(*) as decimal(5,4))
+    as first_response_breach_rate,
+  count(*) filter (where t.resolved_ts > t.resolve_due_ts) as resolution_breaches,
+  cast(count(*) filter (where t.resolved_ts > t.resolve_due_ts) / count(*) as decimal(5,4))
+    as resolution_breach_rate,
+  cast(avg(t.delay) as decimal(10,2)) as avg_delay_min
+from loaded_tickets t left join {S.latest('priority_snapshot', 'priority_id')} p
+  on t.priority_id = p.priority_id
+group by 1, 2, 3
+"""
+
+AGENT_SCORECARD_SQL = S.LOADED_TICKET_CTES + """
+, current_agent as (
+  select k.agent_id, v.skill_level, v.team_id
+  from agent_keys k join (select * from valid_agents) v
+    on v.agent_id = k.agent_id and v.batch_date = k.start_date)
+select t.agent_id, a.skill_level, a.team_id, count(*) as tickets,
+  cast(count(*) filter (where t.resolved_ts > t.resolve_due_ts) / count(*) as decimal(5,4))
+    as resolution_breach_rate,
+  cast(avg(t.resolve_min) as decimal(10,2)) as avg_resolve_min,
+  cast(sum(t.refund) as decimal(18,2)) as refunds
+from loaded_tickets t left join current_agent a on t.agent_id = a.agent_id
+group by 1, 2, 3
+"""
+
+DRIVER_PERFORMANCE_SQL = S.LOADED_ORDER_CTES + """
+select o.driver_id, o.order_date, count(*) as orders,
+  cast(count(*) filter (where o.minutes <= 45) / count(*) as decimal(5,4)) as on_time_share,
+  cast(avg(o.minutes) as decimal(8,2)) as avg_duration_min,
+  any_value(d.on_time_rate) as reported_on_time_rate
+from loaded_orders o left join valid_drivers d
+  on d.driver_id = o.driver_id and d.batch_date = o.order_date
+group by 1, 2
+"""
+
+REFUNDS_BY_REASON_SQL = "with " + S.VALID_TICKETS + f"""
+select t.reason_id, r.reason_name, r.reason_category_id, count(*) as tickets,
+  count(*) filter (where t.refund > 0) as tickets_refunded,
+  cast(sum(t.refund) as decimal(18,2)) as refunds, r.typical_refund_pct
+from valid_tickets t left join {S.latest('reason_snapshot', 'reason_id')} r
+  on t.reason_id = r.reason_id
+group by 1, 2, 3, 7
+"""
+
+TICKET_LIFECYCLE_SQL = f"""
+with ev as (
+  select * from (
+    select *, {S.ts('event_ts')} as ts, {S.arrival()}
+    from ticket_event_feed
+    where event_id is not null and ticket_id is not null and new_status is not null)
+  where ts is not null
+  qualify row_number() over (partition by event_id order by arrival_date, arrival_hour, source_file) = 1),
+agg as (
+  select ticket_id, min(ts) filter (where new_status = 'Open') as opened_at,
+    min(ts) filter (where new_status = 'InProgress') as responded,
+    min(ts) filter (where new_status in ('Resolved', 'Closed')) as resolved,
+    count(*) filter (where new_status = 'Reopened') as reopen_count,
+    arg_max(new_status, (ts, event_id)) as final_status, count(*) as events
+  from ev group by 1)
+select ticket_id, opened_at, cast(date_sub('minute', opened_at, responded) as integer) as first_response_min,
+  cast(date_sub('minute', opened_at, resolved) as integer) as first_resolution_min,
+  cast(reopen_count as integer) as reopen_count, final_status, cast(events as integer) as events
+from agg
+"""

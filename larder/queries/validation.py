@@ -15,6 +15,7 @@ from larder.functions import columns as C
 from larder.operators import dimensions as D
 from larder.operators import facts as X
 from larder.operators import quality as Q
+from larder.queries import warehouse_sql as S
 from larder.sources.tables import Landing
 
 
@@ -229,3 +230,105 @@ def dimension_fk_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return D.segment_violations(land.table(K.CUSTOMERS.table), land.table(K.SEGMENTS.table)) \
         .unionByName(D.category_violations(land.table(K.RESTAURANTS.table)))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ORDER_NULLS = " || ".join(f"case when {c} is null then 'Null: {c}; ' else '' end"
+                          for c in S.ORDER_COLS)
+
+CHECK_NOT_NULL_SQL = f"""
+select source_file, order_id, trim({ORDER_NULLS}) as reason
+from order_feed where {' or '.join(f'{c} is null' for c in S.ORDER_COLS)}
+"""
+
+CHECK_TIMESTAMP_SQL = " union all ".join(f"""
+select source_file, order_id, '{c}' as "column", 'dtype_fail:{c}(datetime64[ns]);' as reason
+from order_feed where {c} is not null and {S.ts(c)} is null""" for c in
+                                         ("order_created_at", "delivered_at"))
+
+SCHEMA_VALIDATE_ORDERS_SQL = f"""
+with flagged as (
+  select source_file, order_id, {ORDER_NULLS} as nulls,
+    row_number() over (partition by source_file, order_id) > 1 as dup,
+    (case when order_created_at is not null and {S.ts('order_created_at')} is null
+          then 'dtype_fail:order_created_at(datetime64[ns]);' else '' end ||
+     case when delivered_at is not null and {S.ts('delivered_at')} is null
+          then 'dtype_fail:delivered_at(datetime64[ns]);' else '' end) as dtype
+  from order_feed),
+reasons as (
+  select source_file, order_id,
+    trim(nulls || case when dup then 'duplicate:order_id' else '' end ||
+         case when nulls = '' and not dup then dtype else '' end) as r
+  from flagged)
+select source_file, order_id, r = '' as is_clean, nullif(r, '') as reason from reasons
+"""
+
+
+def _rule_sql(table: str, name: str, column: str, failing: str, reason: str) -> str:
+    return (f"select '{name}' as table_name, source_file, line_no, '{reason}' as reason "
+            f"from {table} where {column} is not null and {failing}")
+
+
+CHECK_EMAIL_SQL = " union all ".join([
+    _rule_sql("customer_snapshot", "customers", "email",
+              f"not regexp_full_match(email, '{S.EMAIL_RE}')", "email_invalid:email"),
+    _rule_sql("agent_snapshot", "agents", "agent_email",
+              f"not regexp_full_match(agent_email, '{S.EMAIL_RE}')", "email_invalid:agent_email")])
+
+CHECK_PHONE_SQL = " union all ".join([
+    _rule_sql("customer_snapshot", "customers", "phone",
+              f"not regexp_full_match(phone, '{S.PHONE_RE}')", "phone_invalid:phone"),
+    _rule_sql("driver_snapshot", "drivers", "driver_phone",
+              f"not regexp_full_match(driver_phone, '{S.PHONE_RE}')", "phone_invalid:driver_phone")])
+
+CHECK_AGENT_PHONE_SQL = f"""
+select source_file, line_no, agent_id, 'phone_invalid:agent_phone' as reason from agent_snapshot
+where agent_phone is not null and not regexp_full_match(agent_phone, '{S.AGENT_PHONE_RE}')
+"""
+
+CHECK_RATING_SQL = " union all ".join([
+    _rule_sql(t, n, "rating_avg", "(rating_avg < 0 or rating_avg > 5)",
+              "rating_out_of_range:rating_avg(0.0-5.0)")
+    for t, n in (("driver_snapshot", "drivers"), ("restaurant_snapshot", "restaurants"))])
+
+CHECK_RATE_SQL = " union all ".join(
+    f"select '{n}' as table_name, source_file, line_no, '{c}' as \"column\", "
+    f"'rate_out_of_range:{c}(0.0-1.0)' as reason from {t} "
+    f"where {c} is not null and ({c} < 0 or {c} > 1)"
+    for t, n, c in (("driver_snapshot", "drivers", "on_time_rate"),
+                    ("driver_snapshot", "drivers", "cancel_rate"),
+                    ("agent_snapshot", "agents", "resolution_rate")))
+
+CHECK_AMOUNT_SQL = " union all ".join(
+    f"select '{n}' as table_name, source_file, {k} as record_id, '{c}' as \"column\", "
+    f"'negative_amount:{c}' as reason from {t} where {c} < 0"
+    for t, n, k, cols in (("order_feed", "orders", "order_id",
+                           ("order_amount", "delivery_fee", "discount_amount", "total_amount")),
+                          ("ticket_feed", "tickets", "ticket_id", ("refund_amount",)))
+    for c in cols)
+
+CHECK_DATE_SQL = " union all ".join(
+    f"select source_file, ticket_id, '{c}' as \"column\", 'invalid_date:{c}' as reason "
+    f"from ticket_feed where {c} is not null and (lower(trim({c})) in {S.PLACEHOLDERS} "
+    f"or {S.ts(c)} is null)"
+    for c in ("created_at", "first_response_at", "resolved_at", "sla_first_due_at",
+              "sla_resolve_due_at"))
+
+CHECK_DUPLICATE_KEY_SQL = """
+select source_file, line_no, customer_id,
+  first_value(line_no) over (partition by source_file, customer_id order by line_no) as first_line_no
+from customer_snapshot
+qualify row_number() over (partition by source_file, customer_id order by line_no) > 1
+"""
+
+DIMENSION_FK_CHECK_SQL = """
+select 'customers' as table_name, c.source_file, c.line_no, 'segment_id' as "column",
+  c.segment_id as value
+from customer_snapshot c
+where not exists (select 1 from segment_snapshot s
+                  where s.batch_date = c.batch_date and s.segment_id = c.segment_id)
+union all
+select 'restaurants', source_file, line_no, 'category_id', category_id from restaurant_snapshot
+where category_id is null or category_id not between 1 and 10
+"""

@@ -123,9 +123,9 @@ def current_keys(valid: str, key: str, tracked_expr: str, name: str) -> str:
 {name}_changes as (
   select *, lag(tracked) over (partition by {key} order by batch_date) as prev from {name}_daily),
 {name}_keys as (
-  select {key}, {key} * 100000 + (max(batch_date) filter (where prev is null or prev <> tracked)
-                                  - date '1970-01-01') as {name}_sk
-  from {name}_changes group by {key})"""
+  select {key}, {key} * 100000 + (start_date - date '1970-01-01') as {name}_sk, start_date
+  from (select {key}, max(batch_date) filter (where prev is null or prev <> tracked) as start_date
+        from {name}_changes group by {key}))"""
 
 
 def text(col: str) -> str:
