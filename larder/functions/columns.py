@@ -29,7 +29,8 @@ def expression_cache(fn):
     def wrapper(*args):
         if any(isinstance(a, Column) for a in args):
             return fn(*args)
-        key = (id(SparkContext._active_spark_context),) + args
+        sc = SparkContext._active_spark_context
+        key = (sc.applicationId if sc is not None else None,) + args
         try:
             hit = cache.get(key)
         except TypeError:

@@ -39,7 +39,8 @@ class Warehouse:
 
     def __new__(cls, spark: SparkSession, root: str, rules: tuple[Q.Rule, ...] = Q.RULES,
                 batch_dates: list[str] | None = None):
-        key = (id(spark), root, id(rules), tuple(batch_dates) if batch_dates else None)
+        key = (spark.sparkContext.applicationId, id(spark), root, id(rules),
+               tuple(batch_dates) if batch_dates else None)
         inst = cls._instances.get(key)
         if inst is None:
             inst = super().__new__(cls)

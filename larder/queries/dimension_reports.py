@@ -186,11 +186,49 @@ select customer_id, full_name, email, phone, min(batch_date) as first_seen
 from valid_customers group by 1, 2, 3, 4
 """
 
-DROP_LOADED_KEYS_SQL = "with " + S.VALID_RESTAURANTS + """
+DROP_LOADED_KEYS_SQL = "with " + S.VALID_RESTAURANTS + f"""
 select restaurant_id, restaurant_name, category_id, price_tier,
-  cast(rating_avg as decimal(3,2)) as rating_avg,
+  {S.dec('rating_avg', 3, 2)} as rating_avg,
   cast(prep_time_avg_min as decimal(5,2)) as prep_time_avg_min, is_active,
   batch_date as inserted_on
 from valid_restaurants
 qualify row_number() over (partition by restaurant_id order by batch_date, source_file, line_no) = 1
 """
+
+SCD2_HISTORY_SQL = "with " + S.DIMENSION_KEYS + f"""
+, opened as (
+  select c.driver_id, c.batch_date as start_date from driver_changes c
+  where c.prev is null or c.prev <> c.tracked),
+versions as (
+  select driver_id, start_date,
+    lead(start_date) over (partition by driver_id order by start_date) - 1 as end_date
+  from opened)
+select v.driver_id, v.start_date, v.end_date, v.end_date is null as is_current, d.shift,
+  d.vehicle_type, {S.dec('d.rating_avg', 3, 2)} as rating_avg,
+  {S.dec('d.on_time_rate', 5, 4)} as on_time_rate,
+  {S.dec('d.cancel_rate', 5, 4)} as cancel_rate, d.is_active
+from versions v join valid_drivers d on d.driver_id = v.driver_id and d.batch_date = v.start_date
+"""
+
+SURROGATE_KEYS_SQL = "with " + S.DIMENSION_KEYS + """
+select agent_id, batch_date as start_date,
+  agent_id * 100000 + (batch_date - date '1970-01-01') as agent_sk
+from agent_changes where prev is null or prev <> tracked
+"""
+
+SCD1_UPSERT_SQL = """
+with daily as (
+  select *, lag(struct_pack(region_name, city_id, delivery_base_fee))
+      over (partition by region_id order by batch_date) as prev
+  from region_snapshot
+  where region_id is not null and region_name is not null and city_id is not null
+    and delivery_base_fee is not null
+  qualify row_number() over (partition by source_file, region_id order by line_no) = 1)
+select region_id, arg_max(region_name, batch_date) as region_name,
+  arg_max(city_id, batch_date) as city_id,
+  cast(arg_max(delivery_base_fee, batch_date) as decimal(8,2)) as delivery_base_fee,
+  max(batch_date) filter (where prev is null or prev <> struct_pack(region_name, city_id,
+                                                                     delivery_base_fee))
+    as last_updated
+from daily group by region_id
+"""

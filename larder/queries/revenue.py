@@ -181,3 +181,24 @@ left join (select customer_id, batch_date, any_value(segment_id) as segment_id
   on v.customer_id = k.customer_id and v.batch_date = k.start_date
 where r.rank <= 100
 """
+
+REVENUE_BY_SEGMENT_SQL = S.LOADED_ORDER_CTES + f"""
+, versions as (
+  select customer_id, batch_date as start_date,
+    lead(batch_date) over (partition by customer_id order by batch_date) - 1 as end_date,
+    row_number() over (partition by customer_id order by batch_date) = 1 as is_first,
+    v.segment_id
+  from customer_changes c
+  join (select customer_id, batch_date, any_value(segment_id) as segment_id
+        from valid_customers group by 1, 2) v using (customer_id, batch_date)
+  where prev is null or prev <> tracked),
+tagged as (
+  select o.*, v.segment_id from loaded_orders o join versions v
+    on o.customer_id = v.customer_id
+   and (o.order_date >= v.start_date or v.is_first)
+   and (v.end_date is null or o.order_date <= v.end_date))
+select t.order_date, t.segment_id, s.segment_name, count(*) as orders,
+  count(distinct t.customer_id) as customers, cast(sum(t.billed) as decimal(18,2)) as revenue
+from tagged t left join {S.latest('segment_snapshot', 'segment_id')} s on t.segment_id = s.segment_id
+group by 1, 2, 3
+"""

@@ -128,19 +128,24 @@ def current_keys(valid: str, key: str, tracked_expr: str, name: str) -> str:
         from {name}_changes group by {key}))"""
 
 
+def dec(col: str, precision: int, scale: int) -> str:
+    """Half-up rounding of a double from its shortest decimal text, as 4.265 -> 4.27."""
+    return f"cast(cast({col} as varchar) as decimal({precision},{scale}))"
+
+
 def text(col: str) -> str:
     return f"coalesce(trim(cast({col} as varchar)), '')"
 
 
 CUSTOMER_TRACKED = text("segment_id")
 DRIVER_TRACKED = (f"concat_ws('|', {text('shift')}, {text('vehicle_type')}, "
-                  f"cast(cast(rating_avg as decimal(18,2)) as varchar), "
-                  f"cast(cast(on_time_rate as decimal(18,4)) as varchar), "
-                  f"cast(cast(cancel_rate as decimal(18,4)) as varchar), {text('is_active')})")
+                  f"cast({dec('rating_avg', 18, 2)} as varchar), "
+                  f"cast({dec('on_time_rate', 18, 4)} as varchar), "
+                  f"cast({dec('cancel_rate', 18, 4)} as varchar), {text('is_active')})")
 AGENT_TRACKED = (f"concat_ws('|', {text('team_id')}, {text('skill_level')}, "
-                 f"cast(cast(avg_handle_time_min as decimal(18,2)) as varchar), "
-                 f"cast(cast(resolution_rate as decimal(18,4)) as varchar), "
-                 f"cast(cast(csat_score as decimal(18,2)) as varchar), {text('is_active')})")
+                 f"cast({dec('avg_handle_time_min', 18, 2)} as varchar), "
+                 f"cast({dec('resolution_rate', 18, 4)} as varchar), "
+                 f"cast({dec('csat_score', 18, 2)} as varchar), {text('is_active')})")
 
 DIMENSION_KEYS = ",".join([
     VALID_CUSTOMERS, VALID_DRIVERS, VALID_AGENTS, VALID_RESTAURANTS,
