@@ -93,13 +93,20 @@ class Dimensions:
 # ---------------------------------------------------------------- row status
 
 
-def stored_ids(store: Store, table: str, key: str, schema: str, load_id: int) -> DataFrame:
-    """Ids stored by earlier loads (this load's own partitions left out)."""
-    return store.read(table, schema).where(F.col("load_id") != load_id).select(key).distinct()
+def stored_ids(store: Store, table: str, key: str | list[str], schema: str, load_id: int
+               ) -> DataFrame:
+    """Ids stored by earlier loads (this load's own partitions left out).
+
+    With the table's date partition column among ``key`` the anti-join lets
+    dynamic partition pruning read only the dates present in the batch, instead
+    of every id ever stored.
+    """
+    keys = [key] if isinstance(key, str) else key
+    return store.read(table, schema).where(F.col("load_id") != load_id).select(*keys).distinct()
 
 
-def first_copy_status(clean: DataFrame, key: str, done_before: DataFrame, resolved: Column
-                      ) -> DataFrame:
+def first_copy_status(clean: DataFrame, key: str, done_before: DataFrame, resolved: Column,
+                      also: list[str] | None = None) -> DataFrame:
     """Status of each clean row: 'already_loaded', 'loaded' or 'orphaned'.
 
     The first clean copy of a key in arrival order decides; later copies are
@@ -109,7 +116,8 @@ def first_copy_status(clean: DataFrame, key: str, done_before: DataFrame, resolv
     w = Window.partitionBy(key).orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
     flagged = clean.withColumn("_copy", F.row_number().over(w)).withColumn(
         "_ok", resolved).withColumn("_first_ok", F.first("_ok").over(w))
-    flagged = flagged.join(done_before.withColumn("_before", F.lit(True)), key, "left")
+    flagged = flagged.join(done_before.withColumn("_before", F.lit(True)), [key, *(also or [])],
+                           "left")
     status = (F.when(F.col("_before").isNotNull(), F.lit("already_loaded"))
               .when(F.col("_copy") == 1, F.when(F.col("_ok"), F.lit("loaded"))
                     .otherwise(F.lit("orphaned")))
@@ -144,9 +152,10 @@ def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
 
     clean = X.with_order_measures(Q.clean_rows(validated))
     resolved = X.resolve_orders(clean, dims.customers, dims.drivers, dims.restaurants)
-    before = stored_ids(store, ORDER_FACTS, "order_id", ORDER_FACT_SCHEMA, load_id)
-    rows = store.stage(first_copy_status(resolved, "order_id", before, F.col("resolved")),
-                       "orders_status", load_id)
+    before = stored_ids(store, ORDER_FACTS, ["order_id", "order_date_id"], ORDER_FACT_SCHEMA,
+                        load_id)
+    rows = store.stage(first_copy_status(resolved, "order_id", before, F.col("resolved"),
+                                         also=["order_date_id"]), "orders_status", load_id)
 
     facts = rows.where((F.col("status_") == "loaded")).select(
         "order_id", "customer_sk", "restaurant_id", "driver_sk", "region_id", "order_time",

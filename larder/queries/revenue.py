@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from larder import contracts as K
 from larder.functions import columns as C
+from larder.functions.ranking import rank_by
 from larder.plans.model import Warehouse
 from larder.queries import warehouse_sql as S
 
@@ -52,14 +53,12 @@ def revenue_by_restaurant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders, revenue, refunds and revenue rank per restaurant over the whole span."""
     wh = Warehouse(spark, sf_dir)
     agg = orders_with_refunds(wh).groupBy("restaurant_id").agg(*revenue_measures())
-    # The ranking window has no partition key, but it runs over the aggregate: one
-    # row per restaurant, a dimension-sized input.
-    rank = F.rank().over(Window.orderBy(F.desc("revenue")))
-    return agg.select(
+    ranked = rank_by(agg, "revenue", "revenue_rank")
+    return ranked.select(
         "restaurant_id", "orders", "revenue", "refunds",
         (F.col("revenue") - F.col("refunds")).cast(MONEY).alias("net_revenue"),
         (F.col("revenue") / F.col("orders")).cast(DecimalType(12, 2)).alias("avg_order_value"),
-        rank.cast("int").alias("revenue_rank"),
+        "revenue_rank",
     )
 
 

@@ -14,12 +14,17 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for: adaptive execution re-plans joins at run time
 # (broadcasting a side only when its measured size is below the threshold) and
 # splits skewed shuffle partitions; time zone pinned so timestamps never shift.
+# Stored facts are partitioned by date, and the anti-joins carry the date, so
+# dynamic partition pruning (on by default) reads only the batch's dates.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A batch of feed rows joined to all stored ids: a runtime bloom filter from the
+    # batch side prunes the stored side before the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
 

@@ -217,3 +217,17 @@ def test_timestamp_parsing_is_strict(spark):
     got = [r[0] for r in df.select(C.parse_timestamp("v")).collect()]
     assert got[0] == datetime(2026, 3, 2, 10, 0) and got[1] == datetime(2026, 3, 2, 10, 0, 0, 500000)
     assert got[2:] == [None] * 5
+
+
+def test_distributed_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+
+    from larder.functions.ranking import rank_by
+
+    # Made-up values with ties, spread over more ranges than distinct values.
+    values = [(i, float(v)) for i, v in enumerate([5, 3, 5, 1, 9, 3, 3, 0, 9, 2, 7, 7, 4])]
+    df = spark.createDataFrame(values, "id int, v double")
+    got = {r["id"]: r["rank"] for r in rank_by(df, "v", ranges=4).collect()}
+    expected = {r["id"]: r["r"] for r in df.select(
+        "id", F.rank().over(Window.orderBy(F.desc("v"))).alias("r")).collect()}
+    assert got == expected
