@@ -232,3 +232,56 @@ select region_id, arg_max(region_name, batch_date) as region_name,
     as last_updated
 from daily group by region_id
 """
+
+STRIP_PII_SQL = "with " + S.VALID_DRIVERS + """
+select batch_date, driver_id, shift, vehicle_type, cast(hire_date as date) as hire_date,
+  rating_avg, on_time_rate, cancel_rate, is_active
+from valid_drivers
+"""
+
+CUSTOMER_DIMENSION_PREPARE_SQL = "with " + S.VALID_CUSTOMERS + """
+select batch_date, customer_id, segment_id, gender, cast(signup_date as date) as signup_date
+from valid_customers
+"""
+
+SCD2_CHANGES_SQL = "with " + S.DIMENSION_KEYS + f"""
+, copies as (select batch_date, lag(batch_date) over (order by batch_date) as prev_copy
+             from (select distinct batch_date from driver_snapshot)),
+daily as (
+  select * from valid_drivers
+  qualify row_number() over (partition by driver_id, batch_date order by source_file, line_no) = 1),
+pairs as (
+  select d.*, lag(d.batch_date) over w as prev_date,
+    lag({S.text('d.shift')}) over w as p_shift, lag({S.text('d.vehicle_type')}) over w as p_vehicle,
+    lag({S.dec('d.rating_avg', 18, 2)}) over w as p_rating,
+    lag({S.dec('d.on_time_rate', 18, 4)}) over w as p_on_time,
+    lag({S.dec('d.cancel_rate', 18, 4)}) over w as p_cancel,
+    lag({S.text('d.is_active')}) over w as p_active
+  from daily d window w as (partition by d.driver_id order by d.batch_date))
+select p.driver_id, p.batch_date,
+  concat_ws(',', case when p_shift <> {S.text('shift')} then 'shift' end,
+            case when p_vehicle <> {S.text('vehicle_type')} then 'vehicle_type' end,
+            case when p_rating <> {S.dec('rating_avg', 18, 2)} then 'rating_avg' end,
+            case when p_on_time <> {S.dec('on_time_rate', 18, 4)} then 'on_time_rate' end,
+            case when p_cancel <> {S.dec('cancel_rate', 18, 4)} then 'cancel_rate' end,
+            case when p_active <> {S.text('is_active')} then 'is_active' end) <> '' as changed,
+  concat_ws(',', case when p_shift <> {S.text('shift')} then 'shift' end,
+            case when p_vehicle <> {S.text('vehicle_type')} then 'vehicle_type' end,
+            case when p_rating <> {S.dec('rating_avg', 18, 2)} then 'rating_avg' end,
+            case when p_on_time <> {S.dec('on_time_rate', 18, 4)} then 'on_time_rate' end,
+            case when p_cancel <> {S.dec('cancel_rate', 18, 4)} then 'cancel_rate' end,
+            case when p_active <> {S.text('is_active')} then 'is_active' end) as changed_columns
+from pairs p join copies c on p.batch_date = c.batch_date
+where p.prev_date = c.prev_copy
+"""
+
+EXTEND_DIM_DATE_SQL = """
+with first_day as (select min(batch_date) as d from customer_snapshot),
+days as (select cast(unnest(generate_series(d, cast(d + interval 5 year as date), interval 1 day))
+                         as date) as d from first_day)
+select cast(strftime(d, '%Y%m%d') as integer) as date_id, d as full_date,
+  strftime(d, '%A') as day_of_week, cast(month(d) as integer) as month,
+  strftime(d, '%B') as month_name, cast(quarter(d) as integer) as quarter,
+  cast(year(d) as integer) as year, dayofweek(d) in (0, 6) as is_weekend
+from days
+"""

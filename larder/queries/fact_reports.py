@@ -157,3 +157,14 @@ select o.order_id, o.customer_id, o.order_date, f.first_valid_date,
 from valid_orders o left join first_valid f on o.customer_id = f.customer_id
 where f.first_valid_date is null or f.first_valid_date > o.order_date
 """
+
+TICKET_FACT_SQL = "with " + S.VALID_TICKETS + """
+select ticket_id, order_id, cast(strftime(created_ts, '%Y%m%d') as integer) as created_date_id,
+  customer_id, driver_id, restaurant_id, agent_id, reason_id, priority_id, channel_id,
+  date_trunc('second', created_ts) as ticket_create_time,
+  date_trunc('second', first_due_ts) as sla_first_due_at,
+  date_trunc('second', resolve_due_ts) as sla_resolve_due_at,
+  date_trunc('second', response_ts) as first_response_at,
+  date_trunc('second', resolved_ts) as resolved_at, status, coalesce(refund, 0) as refund_amount
+from valid_tickets
+"""

@@ -137,3 +137,10 @@ select t.arrival_date, t.arrival_hour, t.files, t.rows_in,
 from totals t left join status s on s.arrival_date = t.arrival_date and s.arrival_hour = t.arrival_hour
 group by 1, 2, 3, 4
 """
+
+ACCEPTANCE_RATES_SQL = """
+select arrival_date, sum(rows_in) as rows_in,
+  cast(100.0 * sum(rows_clean) / sum(rows_in) as decimal(5,2)) as clean_pct,
+  cast(100.0 * sum(rows_loaded) / sum(rows_in) as decimal(5,2)) as loaded_pct
+from (""" + STREAM_METRICS_SQL + """) m group by 1
+"""

@@ -332,3 +332,62 @@ union all
 select 'restaurants', source_file, line_no, 'category_id', category_id from restaurant_snapshot
 where category_id is null or category_id not between 1 and 10
 """
+
+UNION_REJECTS_SQL = "with " + S.VALID_ORDERS.split("valid_orders as (")[0].rstrip().rstrip(",") + f"""
+, staged as (
+  select source_file, order_id,
+    not ({S.not_null(S.ORDER_COLS)}) or copy_no > 1 or created_ts is null or delivered_ts is null
+      as schema_reject,
+    order_amount < 0 or delivery_fee < 0 or discount_amount < 0 or total_amount < 0
+      as business_reject
+  from orders_feed)
+select source_file, order_id, case when schema_reject then 'schema' else 'business' end as stage
+from staged where schema_reject or business_reject
+"""
+
+BUSINESS_VALIDATE_DRIVERS_SQL = f"""
+with schema_clean as (
+  select * from {S.first_line('driver_snapshot', 'driver_id')}
+  where copy_no = 1 and {S.not_null(S.DRIVER_COLS)}),
+reasons as (
+  select source_file, line_no, concat_ws('; ',
+    case when not regexp_full_match(driver_phone, '{S.PHONE_RE}') then 'phone_invalid:driver_phone' end,
+    case when rating_avg < 0 or rating_avg > 5 then 'rating_out_of_range:rating_avg(0.0-5.0)' end,
+    case when on_time_rate < 0 or on_time_rate > 1 then 'rate_out_of_range:on_time_rate(0.0-1.0)' end,
+    case when cancel_rate < 0 or cancel_rate > 1 then 'rate_out_of_range:cancel_rate(0.0-1.0)' end,
+    case when not {S.date_ok('hire_date')} then 'invalid_date:hire_date' end,
+    case when not {S.date_ok('created_at')} then 'invalid_date:created_at' end) as r
+  from schema_clean)
+select source_file, line_no, r = '' as is_clean, nullif(r, '') as reason from reasons
+"""
+
+BATCH_QUALITY_SQL = "with " + ",".join([S.VALID_CUSTOMERS, S.VALID_DRIVERS, S.VALID_AGENTS,
+                                        S.VALID_RESTAURANTS]) + " " + " union all ".join(f"""
+select '{name}' as table_name, t.batch_date, count(*) as rows_read,
+  (select count(*) from {valid} v where v.batch_date = t.batch_date) as rows_clean,
+  count(*) - (select count(*) from {valid} v where v.batch_date = t.batch_date) as rows_quarantined,
+  (select count(*) from {valid} v where v.batch_date = t.batch_date) > 0 as success,
+  cast(null as varchar) as error
+from {table} t group by t.batch_date""" for name, table, valid in (
+    ("customers", "customer_snapshot", "valid_customers"),
+    ("drivers", "driver_snapshot", "valid_drivers"),
+    ("agents", "agent_snapshot", "valid_agents"),
+    ("restaurants", "restaurant_snapshot", "valid_restaurants")))
+
+CONFORM_TYPES_SQL = f"""
+with typed as (
+  select source_file, order_id,
+    {S.ts('order_created_at')} as created, {S.ts('delivered_at')} as delivered,
+    cast(order_amount as decimal(12,2)) as amount, cast(total_amount as decimal(12,2)) as total,
+    abs(order_amount) < 1e10 and abs(delivery_fee) < 1e10 and abs(discount_amount) < 1e10
+      and abs(total_amount) < 1e10 as fits
+  from order_feed where {S.not_null(S.ORDER_COLS)})
+select source_file, order_id, fits and created is not null and delivered is not null as ok,
+  case when fits and created is not null and delivered is not null then amount end as order_amount,
+  case when fits and created is not null and delivered is not null then total end as total_amount,
+  case when fits and created is not null and delivered is not null then created end
+    as order_created_at,
+  case when fits and created is not null and delivered is not null then delivered end
+    as delivered_at
+from typed
+"""
