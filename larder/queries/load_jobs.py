@@ -144,3 +144,55 @@ select arrival_date, sum(rows_in) as rows_in,
   cast(100.0 * sum(rows_loaded) / sum(rows_in) as decimal(5,2)) as loaded_pct
 from (""" + STREAM_METRICS_SQL + """) m group by 1
 """
+
+HOURLY_ORDER_LOAD_SQL = S.LOADED_ORDER_CTES + """
+select order_id, cast(strftime(created_ts, '%Y%m%d') as integer) as order_date_id, customer_sk,
+  restaurant_id, driver_sk, region_id, date_trunc('second', created_ts) as order_time,
+  date_trunc('second', delivered_ts) as delivery_time, billed as order_amount,
+  order_status as status, cast(minutes as integer) as delivery_duration_min,
+  minutes <= 45 as is_on_time
+from loaded_orders
+"""
+
+APPEND_FACTS_SQL = S.LOADED_ORDER_CTES + """
+select order_id, source_file, arrival_date + arrival_hour * interval 1 hour as load_hour
+from loaded_orders
+"""
+
+PARK_ORPHANS_SQL = S.LOADED_ORDER_CTES + """
+select order_id, customer_id, restaurant_id, driver_id, region_id, billed as order_amount,
+  concat_ws(', ', case when customer_sk is null then 'Cust' end,
+            case when not restaurant_known then 'Rest' end,
+            case when driver_sk is null then 'Driv' end) as rejection_reason,
+  cast((customer_sk is null)::int + (not restaurant_known)::int + (driver_sk is null)::int
+       as integer) as unmatched_fk_count,
+  arrival_date + arrival_hour * interval 1 hour as first_parked_hour
+from resolved_orders
+where customer_sk is null or not restaurant_known or driver_sk is null
+"""
+
+HOURLY_TICKET_LOAD_SQL = S.LOADED_TICKET_CTES + """
+select ticket_id, order_id, cast(strftime(created_ts, '%Y%m%d') as integer) as created_date_id,
+  customer_sk, restaurant_id, driver_sk, order_region_id as region_id, agent_sk, reason_id,
+  priority_id, channel_id, date_trunc('second', created_ts) as ticket_create_time,
+  date_trunc('second', response_ts) as first_response_at,
+  date_trunc('second', resolved_ts) as resolved_at, status, refund as refund_amount,
+  cast(resolve_min as decimal(10,2)) as resolve_from_creating_min,
+  cast(date_sub('minute', response_ts, resolved_ts) as decimal(10,2)) as resolve_from_response_min,
+  cast(delay as decimal(10,2)) as delay_of_resolving,
+  coalesce(resolved_ts <= resolve_due_ts, false) as resolved_on_time
+from loaded_tickets
+"""
+
+TICKET_EVENT_STORE_SQL = f"""
+with ev as (
+  select *, {S.arrival()}, {S.ts('event_ts')} as event_time,
+    row_number() over (partition by source_file, event_id) as copy_no
+  from ticket_event_feed)
+select event_id, ticket_id, agent_id, event_time, old_status, new_status, notes
+from ev
+where copy_no = 1 and event_id is not null and ticket_id is not null and agent_id is not null
+  and event_ts is not null and new_status is not null and notes is not null
+  and event_time is not null
+qualify row_number() over (partition by event_id order by arrival_date, arrival_hour, source_file) = 1
+"""
