@@ -223,15 +223,15 @@ def extension_ranges(batch_dates: DataFrame, date_col: str = "batch_date", years
     it; it then reaches the date plus ``years`` (29 February maps to 28
     February).  Dates are folded in order with ``aggregate`` over the sorted
     distinct dates, which are few (one per daily load); the stored calendar's
-    last day joins in as a one-row frame.
+    last day comes from the same aggregate.
     """
     months = 12 * years
-    dates = batch_dates.agg(F.sort_array(F.collect_set(date_col)).alias("dates"))
-    if calendar is None:
-        dates = dates.withColumn("last", F.lit(None).cast("date"))
-    else:
-        last = calendar.agg(F.max("full_date").alias("last"))
-        dates = dates.withColumn("_one", F.lit(1)).join(last.withColumn("_one", F.lit(1)), "_one")
+    marks = batch_dates.select(F.col(date_col).alias("_d"), F.lit(None).cast("date").alias("_last"))
+    if calendar is not None:
+        marks = marks.unionByName(calendar.select(F.lit(None).cast("date").alias("_d"),
+                                                  F.col("full_date").alias("_last")))
+    dates = marks.agg(F.sort_array(F.collect_set("_d")).alias("dates"),
+                      F.max("_last").alias("last"))
     folded = dates.select(
         F.aggregate(
             "dates",
