@@ -285,3 +285,22 @@ select cast(strftime(d, '%Y%m%d') as integer) as date_id, d as full_date,
   cast(year(d) as integer) as year, dayofweek(d) in (0, 6) as is_weekend
 from days
 """
+
+SCD2_MERGE_SQL = "with " + S.VALID_CUSTOMERS + """
+, d1 as (select * from valid_customers where batch_date = date '2026-03-02'),
+d2 as (select * from valid_customers where batch_date = date '2026-03-03'),
+changed as (
+  select d1.customer_id from d1 join d2 using (customer_id)
+  where coalesce(trim(cast(d1.segment_id as varchar)), '')
+     <> coalesce(trim(cast(d2.segment_id as varchar)), ''))
+select customer_id, segment_id, gender, cast(signup_date as date) as signup_date,
+  date '2026-03-02' as start_date,
+  case when customer_id in (select customer_id from changed) then date '2026-03-02' end as end_date,
+  customer_id not in (select customer_id from changed) as is_current
+from d1
+union all
+select customer_id, segment_id, gender, cast(signup_date as date), date '2026-03-03', null, true
+from d2
+where customer_id in (select customer_id from changed)
+   or customer_id not in (select customer_id from d1)
+"""

@@ -196,3 +196,31 @@ where copy_no = 1 and event_id is not null and ticket_id is not null and agent_i
   and event_time is not null
 qualify row_number() over (partition by event_id order by arrival_date, arrival_hour, source_file) = 1
 """
+
+_ORDER_NULLS = " || ".join(f"case when {c} is null then 'Null: {c}; ' else '' end"
+                           for c in S.ORDER_COLS)
+
+QUARANTINE_ROWS_SQL = f"""
+with flagged as (
+  select *, {S.arrival()}, {_ORDER_NULLS} as nulls,
+    row_number() over (partition by source_file, order_id) > 1 as dup,
+    (case when order_created_at is not null and {S.ts('order_created_at')} is null
+          then 'dtype_fail:order_created_at(datetime64[ns]);' else '' end ||
+     case when delivered_at is not null and {S.ts('delivered_at')} is null
+          then 'dtype_fail:delivered_at(datetime64[ns]);' else '' end) as dtype
+  from order_feed),
+reasons as (
+  select *,
+    nullif(trim(nulls || case when dup then 'duplicate:order_id' else '' end ||
+                case when nulls = '' and not dup then dtype else '' end), '') as schema_reason,
+    nullif(concat_ws('; ',
+      case when order_amount < 0 then 'negative_amount:order_amount' end,
+      case when delivery_fee < 0 then 'negative_amount:delivery_fee' end,
+      case when discount_amount < 0 then 'negative_amount:discount_amount' end,
+      case when total_amount < 0 then 'negative_amount:total_amount' end), '') as business_reason
+  from flagged)
+select arrival_date as run_date, source_file,
+  {", ".join(f"cast({c} as varchar) as {c}" for c in S.ORDER_COLS)},
+  '[orders] ' || coalesce(schema_reason, business_reason) as rejection_reason
+from reasons where schema_reason is not null or business_reason is not null
+"""

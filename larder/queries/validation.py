@@ -391,3 +391,77 @@ select source_file, order_id, fits and created is not null and delivered is not
     as delivered_at
 from typed
 """
+
+SCHEMA_METRICS_SQL = f"""
+with flagged as (
+  select source_file, {", ".join(S.ORDER_COLS)},
+    row_number() over (partition by source_file, order_id) > 1 as dup,
+    not ({S.not_null(S.ORDER_COLS)}) as has_null
+  from order_feed),
+checked as (
+  select *,
+    not has_null and not dup and {S.ts('order_created_at')} is null as bad_created,
+    not has_null and not dup and {S.ts('delivered_at')} is null as bad_delivered
+  from flagged),
+per_file as (
+  select source_file, count(*) as rows_in,
+    count(*) filter (where has_null or dup or bad_created or bad_delivered) as rows_rejected,
+    {", ".join(f"count(*) filter (where {c} is null) as n_{c}" for c in S.ORDER_COLS)},
+    count(*) filter (where dup) as dups,
+    count(*) filter (where bad_created) as dt_created,
+    count(*) filter (where bad_delivered) as dt_delivered
+  from checked group by 1),
+stacked as (
+  select source_file, 'rows_in' as metric, null as "column", rows_in as value from per_file
+  union all select source_file, 'rows_rejected', null, rows_rejected from per_file
+  {"".join(f" union all select source_file, 'nulls', '{c}', n_{c} from per_file" for c in S.ORDER_COLS)}
+  union all select source_file, 'duplicates', 'order_id', dups from per_file
+  union all select source_file, 'dtype_fail', 'order_created_at', dt_created from per_file
+  union all select source_file, 'dtype_fail', 'delivered_at', dt_delivered from per_file)
+select * from stacked where metric in ('rows_in', 'rows_rejected') or value > 0
+"""
+
+
+def _failures(table: str, name: str, key: str, cols: list[str], checks: list[tuple[str, str, str]]
+              ) -> tuple[str, str]:
+    """Failures per check and column over schema-clean rows of one master table."""
+    parts = [f"select '{name}' as table_name, batch_date, '{check}' as \"check\", '{col}' as "
+             f"\"column\", count(*) filter (where {col} is not null and {fails}) as failures "
+             f"from clean_{name} group by batch_date" for check, col, fails in checks]
+    clean = (f"clean_{name} as (select * from {S.first_line(table, key)} where copy_no = 1 and "
+             f"{S.not_null(cols)})")
+    return clean, " union all ".join(parts)
+
+
+def _date_fail(col: str) -> str:
+    return f"not {S.date_ok(col)}"
+
+
+_BUSINESS = [
+    _failures("customer_snapshot", "customers", "customer_id", S.CUSTOMER_COLS, [
+        ("email_invalid", "email", f"not regexp_full_match(email, '{S.EMAIL_RE}')"),
+        ("phone_invalid", "phone", f"not regexp_full_match(phone, '{S.PHONE_RE}')"),
+        ("invalid_date", "signup_date", _date_fail("signup_date")),
+        ("invalid_date", "created_at", _date_fail("created_at"))]),
+    _failures("driver_snapshot", "drivers", "driver_id", S.DRIVER_COLS, [
+        ("phone_invalid", "driver_phone", f"not regexp_full_match(driver_phone, '{S.PHONE_RE}')"),
+        ("rating_out_of_range", "rating_avg", "(rating_avg < 0 or rating_avg > 5)"),
+        ("rate_out_of_range", "on_time_rate", "(on_time_rate < 0 or on_time_rate > 1)"),
+        ("rate_out_of_range", "cancel_rate", "(cancel_rate < 0 or cancel_rate > 1)"),
+        ("invalid_date", "hire_date", _date_fail("hire_date")),
+        ("invalid_date", "created_at", _date_fail("created_at"))]),
+    _failures("agent_snapshot", "agents", "agent_id", S.AGENT_COLS, [
+        ("email_invalid", "agent_email", f"not regexp_full_match(agent_email, '{S.EMAIL_RE}')"),
+        ("phone_invalid", "agent_phone",
+         f"not regexp_full_match(agent_phone, '{S.AGENT_PHONE_RE}')"),
+        ("rate_out_of_range", "resolution_rate", "(resolution_rate < 0 or resolution_rate > 1)"),
+        ("invalid_date", "hire_date", _date_fail("hire_date")),
+        ("invalid_date", "created_at", _date_fail("created_at"))]),
+    _failures("restaurant_snapshot", "restaurants", "restaurant_id", S.RESTAURANT_COLS, [
+        ("rating_out_of_range", "rating_avg", "(rating_avg < 0 or rating_avg > 5)"),
+        ("invalid_date", "created_at", _date_fail("created_at"))]),
+]
+
+BUSINESS_METRICS_SQL = ("with " + ", ".join(c for c, _ in _BUSINESS) + ", counts as ("
+                        + " union all ".join(q for _, q in _BUSINESS)
+                        + ") select * from counts where failures > 0")
