@@ -132,7 +132,7 @@ select o.order_date, o.region_id, r.region_name, count(*) as orders,
   cast(sum(o.billed) as decimal(18,2)) as revenue,
   cast(sum(coalesce(f.order_refunds, 0)) as decimal(18,2)) as refunds,
   cast(sum(o.billed) - sum(coalesce(f.order_refunds, 0)) as decimal(18,2)) as net_revenue,
-  cast(count(*) filter (where o.minutes <= 45) / count(*) as decimal(5,4)) as on_time_rate
+  cast(cast(count(*) filter (where o.minutes <= 45) / count(*) as varchar) as decimal(5,4)) as on_time_rate
 from loaded_orders o left join order_refunds f on o.order_id = f.order_id
 left join {S.latest('region_snapshot', 'region_id')} r on o.region_id = r.region_id
 group by o.order_date, o.region_id, r.region_name
@@ -148,7 +148,7 @@ REVENUE_BY_RESTAURANT_SQL = S.LOADED_TICKET_CTES + REFUNDS_PER_ORDER_SQL + """
   from loaded_orders o left join order_refunds f on o.order_id = f.order_id
   group by o.restaurant_id)
 select restaurant_id, orders, revenue, refunds, cast(revenue - refunds as decimal(18,2)) as net_revenue,
-  cast(cast(revenue as double) / orders as decimal(12,2)) as avg_order_value,
+  cast(cast(cast(revenue as double) / orders as varchar) as decimal(12,2)) as avg_order_value,
   cast(rank() over (order by revenue desc) as integer) as revenue_rank
 from agg
 """
@@ -161,7 +161,7 @@ PAYMENT_MIX_SQL = S.LOADED_ORDER_CTES + f"""
     on o.region_id = r.region_id
   group by 1, 2, 3)
 select order_date, city_id, payment_method, orders, revenue,
-  cast(orders / sum(orders) over (partition by order_date, city_id) as decimal(5,4)) as order_share
+  cast(cast(orders / sum(orders) over (partition by order_date, city_id) as varchar) as decimal(5,4)) as order_share
 from agg
 """
 

@@ -129,21 +129,21 @@ def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
 DELIVERY_SLA_BY_REGION_SQL = S.LOADED_ORDER_CTES + """
 select order_date, region_id, count(*) as orders,
   count(*) filter (where minutes > 45) as late_orders,
-  cast(count(*) filter (where minutes > 45) / count(*) as decimal(5,4)) as late_rate,
-  cast(avg(minutes) as decimal(8,2)) as avg_duration_min,
-  cast(count(*) filter (where minutes > 45) / count(*) as decimal(5,4)) > 0.30 as breached
+  cast(cast(count(*) filter (where minutes > 45) / count(*) as varchar) as decimal(5,4)) as late_rate,
+  cast(cast(avg(minutes) as varchar) as decimal(8,2)) as avg_duration_min,
+  cast(cast(count(*) filter (where minutes > 45) / count(*) as varchar) as decimal(5,4)) > 0.30 as breached
 from loaded_orders group by order_date, region_id
 """
 
 TICKET_SLA_BY_PRIORITY_SQL = S.LOADED_TICKET_CTES + f"""
 select t.created_date, t.priority_id, p.priority_code, count(*) as tickets,
   count(*) filter (where t.response_ts > t.first_due_ts) as first_response_breaches,
-  cast(count(*) filter (where t.response_ts > t.first_due_ts) / count(*) as decimal(5,4))
+  cast(cast(count(*) filter (where t.response_ts > t.first_due_ts) / count(*) as varchar) as decimal(5,4))
     as first_response_breach_rate,
   count(*) filter (where t.resolved_ts > t.resolve_due_ts) as resolution_breaches,
-  cast(count(*) filter (where t.resolved_ts > t.resolve_due_ts) / count(*) as decimal(5,4))
+  cast(cast(count(*) filter (where t.resolved_ts > t.resolve_due_ts) / count(*) as varchar) as decimal(5,4))
     as resolution_breach_rate,
-  cast(avg(t.delay) as decimal(10,2)) as avg_delay_min
+  cast(cast(avg(t.delay) as varchar) as decimal(10,2)) as avg_delay_min
 from loaded_tickets t left join {S.latest('priority_snapshot', 'priority_id')} p
   on t.priority_id = p.priority_id
 group by 1, 2, 3
@@ -155,9 +155,9 @@ AGENT_SCORECARD_SQL = S.LOADED_TICKET_CTES + """
   from agent_keys k join (select * from valid_agents) v
     on v.agent_id = k.agent_id and v.batch_date = k.start_date)
 select t.agent_id, a.skill_level, a.team_id, count(*) as tickets,
-  cast(count(*) filter (where t.resolved_ts > t.resolve_due_ts) / count(*) as decimal(5,4))
+  cast(cast(count(*) filter (where t.resolved_ts > t.resolve_due_ts) / count(*) as varchar) as decimal(5,4))
     as resolution_breach_rate,
-  cast(avg(t.resolve_min) as decimal(10,2)) as avg_resolve_min,
+  cast(cast(avg(t.resolve_min) as varchar) as decimal(10,2)) as avg_resolve_min,
   cast(sum(t.refund) as decimal(18,2)) as refunds
 from loaded_tickets t left join current_agent a on t.agent_id = a.agent_id
 group by 1, 2, 3
@@ -165,8 +165,8 @@ group by 1, 2, 3
 
 DRIVER_PERFORMANCE_SQL = S.LOADED_ORDER_CTES + """
 select o.driver_id, o.order_date, count(*) as orders,
-  cast(count(*) filter (where o.minutes <= 45) / count(*) as decimal(5,4)) as on_time_share,
-  cast(avg(o.minutes) as decimal(8,2)) as avg_duration_min,
+  cast(cast(count(*) filter (where o.minutes <= 45) / count(*) as varchar) as decimal(5,4)) as on_time_share,
+  cast(cast(avg(o.minutes) as varchar) as decimal(8,2)) as avg_duration_min,
   any_value(d.on_time_rate) as reported_on_time_rate
 from loaded_orders o left join valid_drivers d
   on d.driver_id = o.driver_id and d.batch_date = o.order_date
