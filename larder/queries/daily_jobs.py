@@ -118,7 +118,7 @@ def orphan_replay_rounds(spark: SparkSession, sf_dir: str) -> DataFrame:
                     F.coalesce("rejection_reason", F.lit("")).alias("missing"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 def _lookup_counts(name: str, table: str, key: str, cols: list[str]) -> str:
     return f"""

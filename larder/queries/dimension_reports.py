@@ -147,7 +147,7 @@ def pii_masking(spark: SparkSession, sf_dir: str) -> DataFrame:
                              "email", "phone")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 DIM_DATE_SQL = f"""
 with bounds as (

@@ -97,7 +97,7 @@ def replay_order_orphans_frame(spark: SparkSession, sf_dir: str, first: str) ->
     return again
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 ORDER_FACT_SQL = "with " + S.VALID_ORDERS + """
 select order_id, cast(strftime(created_ts, '%Y%m%d') as integer) as order_date_id, customer_id,

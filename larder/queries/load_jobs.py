@@ -103,7 +103,7 @@ def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return q.select("run_date", "source_file", *K.ORDERS.column_names, "rejection_reason")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 STREAM_METRICS_SQL = S.LOADED_ORDER_CTES + f"""
 , clean as (

@@ -123,7 +123,7 @@ def top_customers(spark: SparkSession, sf_dir: str, k: int = 100) -> DataFrame:
         "customer_id", "rank", "orders", "spend", "segment_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 
 DAILY_REVENUE_BY_REGION_SQL = S.LOADED_TICKET_CTES + f"""

@@ -124,7 +124,7 @@ def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("typical_refund_pct").cast("double").alias("typical_refund_pct"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 DELIVERY_SLA_BY_REGION_SQL = S.LOADED_ORDER_CTES + """
 select order_date, region_id, count(*) as orders,

@@ -232,7 +232,7 @@ def dimension_fk_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 ORDER_NULLS = " || ".join(f"case when {c} is null then 'Null: {c}; ' else '' end"
                           for c in S.ORDER_COLS)

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the shared building blocks of the reports.
+"""Expected-result SQL (DuckDB dialect) for the shared building blocks of the reports.
 
-Each report's reference SQL is one statement made of these common table
+Each report's expected-result SQL is one statement made of these common table
 expressions plus its own final select.  They restate the validation and
 loading rules independently of the DataFrame code, over tables registered under
 their landed names (``order_feed``, ``customer_snapshot`` ...), and serve as

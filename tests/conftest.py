@@ -59,7 +59,7 @@ def rows_of(df) -> list[tuple]:
 
 
 def assert_matches_sql(df, sql: str, sf_dir: str) -> None:
-    """The DataFrame's rows equal the reference SQL's rows (as bags)."""
+    """The DataFrame's rows equal the expected-result SQL's rows (as bags)."""
     expected = sorted((tuple(normalise(x) for x in r) for r in duck(sf_dir).execute(sql).fetchall()),
                       key=repr)
     got = rows_of(df)
