@@ -100,3 +100,28 @@ def test_daily_load_keeps_personal_data_out_and_reruns_cleanly(spark, small):
     before = sorted(map(tuple, DL.read_dim(store, K.CUSTOMERS).collect()))
     assert DL.run_pending(store, vault, land, until="2026-03-03") == []
     assert sorted(map(tuple, DL.read_dim(store, K.CUSTOMERS).collect())) == before
+
+
+def test_end_to_end_schedule_loads_every_resolvable_order_once(spark, small):
+    store, vault = fresh_store(spark, "e2e-dw"), fresh_store(spark, "e2e-vault")
+    DL.run_schedule(store, vault, Landing(spark, small))
+    facts = store.committed(H.ORDER_FACTS)
+    assert facts.groupBy("order_id").count().where("count > 1").count() == 0
+    stored = {r[0] for r in facts.select("order_id").collect()}
+    # The daily load also requires known references: a customer's segment in that
+    # date's segment copy and a restaurant's category among the known ones.
+    wh = Warehouse(spark, small)
+    segments = wh.master(K.SEGMENTS).select("batch_date", "segment_id")
+    customers = wh.valid_master(K.CUSTOMERS).join(segments, ["batch_date", "segment_id"]) \
+        .select("customer_id").distinct()
+    restaurants = wh.valid_master(K.RESTAURANTS).where(
+        F.col("category_id").isin(*K.KNOWN_CATEGORY_IDS)).select("restaurant_id").distinct()
+    drivers = wh.valid_master(K.DRIVERS).select("driver_id").distinct()
+    expected_df = (wh.valid_orders.join(customers, "customer_id", "left_semi")
+                   .join(restaurants, "restaurant_id", "left_semi")
+                   .join(drivers, "driver_id", "left_semi"))
+    expected = {r[0] for r in expected_df.select("order_id").collect()}
+    assert stored == expected
+    tickets = store.committed(H.TICKET_FACTS)
+    assert tickets.groupBy("ticket_id").count().where("count > 1").count() == 0
+    assert tickets.join(facts.select("order_id"), "order_id", "left_anti").count() == 0
