@@ -30,12 +30,13 @@ def _links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"a": pa.array(left.astype(np.int64)), "b": pa.array(right.astype(np.int64))})
 
 
-def likely_clusters(keys: DataFrame) -> DataFrame:
-    """(node, component) of items that share a key and have similar signatures."""
+def likely_clusters(keys: DataFrame, kind: type = np.uint64) -> DataFrame:
+    """(node, component) of items that share a key (of a numpy ``kind``) and have similar
+    signatures."""
 
     def compare(table: pa.Table) -> pa.Table:
-        left, right = likely_links(*unpack(table, key=np.uint64, item=np.int64, one=np.uint64,
-                                           two=np.uint64))
+        key, item, check = unpack(table, key=kind, item=np.int64, check=np.uint64)
+        left, right = likely_links(key, item, check.reshape(len(key), -1))
         pairs = np.unique(np.stack([left, right], axis=1), axis=0)
         return _links(pairs[:, 0], pairs[:, 1])
 

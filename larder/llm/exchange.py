@@ -2,12 +2,14 @@
 
 A task that has millions of small records for other tasks sorts them by bucket and sends
 one row for each bucket, with the records' fields as packed arrays.  Spark shuffles the
-rows; the receiving side handles a bucket's arrays at once.  Buckets are dealt by hash and
+rows, so millions of records cost it little; the receiving side handles a bucket's arrays at once.  Buckets are dealt by hash and
 their number follows the input, so a bucket stays at a few megabytes at any scale.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +25,12 @@ def bucket_count(df: DataFrame, text: str, per_bucket: int = BUCKET_BYTES) -> in
     return max(8, -(-total // per_bucket))
 
 
-def pack(bucket: np.ndarray, kind: int = 0, **fields: np.ndarray | None) -> pa.RecordBatch:
+def pack(bucket: np.ndarray, kind: int = 0, by: np.ndarray | None = None,
+         **fields: np.ndarray | None) -> pa.RecordBatch:
     """One row for each bucket that occurs: bucket, kind and each field as bytes, null for
-    a field that records of this kind don't have."""
-    order = np.argsort(bucket, kind="stable")
+    a field that records of this kind don't have.  Records in the order of ``by`` compress
+    better if that field repeats."""
+    order = np.argsort(bucket, kind="stable") if by is None else np.lexsort((by, bucket))
     owner = bucket[order]
     cuts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else \
         np.empty(0, np.int64)
@@ -71,3 +75,32 @@ def firsts(*sorted_keys: np.ndarray) -> np.ndarray:
         for k in sorted_keys:
             new[1:] |= k[1:] != k[:-1]
     return new
+
+
+def pack_documents(docs: DataFrame, buckets: int) -> DataFrame:
+    """All columns of ``docs``, compressed, one row for each bucket and batch.  The bucket
+    is that of the column ``row``, a 64-bit identity."""
+
+    def gather(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packing = pa.ipc.IpcWriteOptions(compression="zstd")
+        for part in parts:
+            bucket = deal(part.column("row").to_numpy().view(np.uint64), buckets)
+            order = np.argsort(bucket, kind="stable")
+            part, bucket = part.take(pa.array(order)), bucket[order]
+            cuts = np.flatnonzero(firsts(bucket))
+            blobs = []
+            for a, b in zip(cuts, np.append(cuts[1:], len(bucket)), strict=True):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=packing) as out:
+                    out.write_batch(part.slice(a, b - a))
+                blobs.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[cuts]), pa.array(blobs, pa.binary())], ["bucket", "documents"])
+
+    return docs.mapInArrow(gather, "bucket int, documents binary")
+
+
+def unpack_documents(table: pa.Table) -> Iterator[pa.Table]:
+    """The documents of a bucket, batch by batch."""
+    for blob in table.column("documents"):
+        yield pa.ipc.open_stream(blob.as_buffer()).read_all()

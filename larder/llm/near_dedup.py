@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from larder.llm.clusters import exact_components, likely_clusters
 from larder.llm.exchange import bucket_count, deal, pack, schema
 from larder.llm.similarity import Plan, checks, chunk_keys, distinct, signatures
-from larder.llm.textkit import LOWER, follow, mix, owner, slices, span_hashes, words
+from larder.llm.textkit import LOWER, buffer_of, follow, mix, owner, slices, span_hashes, words
 
 PLAN = Plan(chunks=12, width=6, wrong=1)
 
@@ -79,12 +79,11 @@ def _keys(sets: DataFrame, buckets: int) -> DataFrame:
                 values = values.reshape(-1, PLAN.symbols)
                 keys = chunk_keys(values, PLAN)
                 per = keys.shape[1]
-                one, two = checks(values)
-                item = rows.column(0).to_numpy()
-                yield pack(deal(keys.ravel(), buckets), key=keys.ravel(), item=np.repeat(item, per),
-                           one=np.repeat(one, per), two=np.repeat(two, per))
+                yield pack(deal(keys.ravel(), buckets), key=keys.ravel(),
+                           item=np.repeat(rows.column(0).to_numpy(), per),
+                           check=np.repeat(checks(values), per, axis=0))
 
-    return sets.select("node", "signature").mapInArrow(spread, schema("key", "item", "one", "two"))
+    return sets.select("node", "signature").mapInArrow(spread, schema("key", "item", "check"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
@@ -106,8 +105,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     likely = likely_clusters(_keys(sets, buckets))
 
     def cut(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        from larder.llm.textkit import buffer_of
-
         return shingles(*buffer_of(texts), size)
 
     linked = exact_components(docs, likely, cut, percent)

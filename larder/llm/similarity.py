@@ -17,9 +17,10 @@ import pandas as pd
 from larder.llm.exchange import firsts
 from larder.llm.textkit import mix, ragged
 
-#: Symbols that the check of two bits each looks at, and how many may differ.  A pair of
-#: similarity 0.8 differs in 9.6 of 64 on average; 26 are 5.7 standard deviations more.
-CHECKED, MOST_DIFFERENT = 64, 26
+#: How many of the 32 or 64 symbols in a check, of two bits each, may differ.  A pair of
+#: similarity 0.8 differs in 15 % of them on average; the limits are 5 and 5.7 standard
+#: deviations more.
+MOST_DIFFERENT = {1: 15, 2: 26}
 
 #: Set elements whose hashes are computed at once, so that they stay in the cache.
 BLOCK = 1 << 15
@@ -86,43 +87,42 @@ def chunk_keys(values: np.ndarray, plan: Plan) -> np.ndarray:
     return mix(keys + ((kinds + np.uint64(1)) << np.uint64(52))).reshape(len(values), kinds.size)
 
 
-def checks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two bits of each of the first 64 symbols, in two words."""
-    two = ((values[:, :CHECKED] * np.uint32(0x85EBCA6B)) >> np.uint32(30)).astype(np.uint64)
-    two = two.reshape(len(values), 2, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))
-    words = two.sum(axis=2, dtype=np.uint64)
-    return words[:, 0], words[:, 1]
+def checks(values: np.ndarray) -> np.ndarray:
+    """Two bits of each of the first 32 or 64 symbols, in one or two words per item."""
+    n = min(2, values.shape[1] // 32)
+    two = ((values[:, :32 * n] * np.uint32(0x85EBCA6B)) >> np.uint32(30)).astype(np.uint64)
+    two = two.reshape(len(values), n, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))
+    return two.sum(axis=2, dtype=np.uint64)
 
 
-def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many two-bit symbols differ."""
+def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether few enough of the two-bit symbols differ, for each pair of checks."""
     x = a ^ b
-    return np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555))
+    x = (x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    return np.bitwise_count(x).sum(axis=1) <= MOST_DIFFERENT[a.shape[-1]]
 
 
-def likely_links(key: np.ndarray, item: np.ndarray, one: np.ndarray, two: np.ndarray
+def likely_links(key: np.ndarray, item: np.ndarray, check: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all items that share a key and whose checks are alike.
 
     Every item is compared with the first one of its key.  Where some aren't alike, these
     are compared with all others of the key, so no alike pair stays unconnected."""
     order = np.lexsort((item, key))
-    key, item, one, two = key[order], item[order], one[order], two[order]
+    key, item, check = key[order], item[order], check[order]
     new = firsts(key)
     head = np.flatnonzero(new)
     group = np.cumsum(new) - 1
     first = head[group]
-    alike = differing(one, one[first]) + differing(two, two[first]) <= MOST_DIFFERENT
-    left, right = [item[first[alike & ~new]]], [item[alike & ~new]]
+    near = alike(check, check[first])
+    left, right = [item[first[near & ~new]]], [item[near & ~new]]
     size = np.diff(np.append(head, len(key)))
-    odd = np.bincount(group[~alike], minlength=len(head))
+    odd = np.bincount(group[~near], minlength=len(head))
     for g in np.flatnonzero((odd > 0) & (size > 2)).tolist():
         own = slice(head[g], head[g] + size[g])
-        label = np.where(alike[own], 0, np.arange(size[g]))
-        for i in np.flatnonzero(~alike[own]).tolist():
-            near = differing(one[own], one[own][i]) + differing(two[own], two[own][i]) <= \
-                MOST_DIFFERENT
-            join(i, near, label, item[own], left, right)
+        label = np.where(near[own], 0, np.arange(size[g]))
+        for i in np.flatnonzero(~near[own]).tolist():
+            join(i, alike(check[own], check[own][i:i + 1]), label, item[own], left, right)
     return np.concatenate(left), np.concatenate(right)
 
 

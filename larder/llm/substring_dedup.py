@@ -17,15 +17,15 @@ a task settles repeats among its own documents and sends one representative.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.exchange import bucket_count, deal, firsts, pack, schema, unpack
-from larder.llm.textkit import Slice, follow, owner, ragged, slices, span_hashes, words
+from larder.llm.exchange import (bucket_count, deal, firsts, pack, pack_documents, schema, unpack,
+                                 unpack_documents)
+from larder.llm.places import column, identity, replace_texts, same_columns, with_places
+from larder.llm.textkit import Slice, follow, owner, slices, span_hashes, words
 
 WINDOW = 20
 
@@ -101,15 +101,7 @@ class Windows:
 def _identity(docs: DataFrame, key: str, text: str) -> DataFrame:
     """key, text, and a row identity that also tells apart rows that share a key."""
     return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(int(LAST))).alias("key"),
-                       F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
-
-
-def _column(batch: pa.RecordBatch | pa.Table, name: str, s: Slice) -> np.ndarray:
-    return batch.column(name).slice(s.first, len(s.offsets) - 1).to_numpy(zero_copy_only=False)
-
-
-def _table_column(table: pa.Table, name: str, s: Slice) -> np.ndarray:
-    return table.column(name).slice(s.first, len(s.offsets) - 1).to_numpy()
+                       F.col(text).alias("text"), identity(key, text).alias("row"))
 
 
 def _seeds(docs: DataFrame, size: int, buckets: int) -> DataFrame:
@@ -118,7 +110,7 @@ def _seeds(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     def find(parts):
         for part in parts:
             for s in slices(part.column("text")):
-                row = _column(part, "row", s).view(np.uint64)
+                row = column(part, "row", s).view(np.uint64)
                 w = Windows(s, size)
                 if not len(w.at):
                     continue
@@ -128,13 +120,12 @@ def _seeds(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 seed, own = seed[order], own[order]
                 new = firsts(seed)
                 once = new & np.append(new[1:], True)
-                yield pack(deal(seed[new], buckets), OPEN, hash=seed[new], row=own[new],
-                           twice=(~once[new]).astype(np.uint8))
+                yield pack(deal(seed[new], buckets), OPEN, own[new], hash=seed[new], row=own[new])
                 if not once.all():
-                    yield pack(deal(own[~once], buckets), SETTLED, hash=seed[~once],
-                               row=own[~once], twice=np.ones((~once).sum(), np.uint8))
+                    yield pack(deal(own[~once], buckets), SETTLED, own[~once], hash=seed[~once],
+                               row=own[~once])
 
-    return docs.select("text", "row").mapInArrow(find, schema("hash", "row", "twice"))
+    return docs.select("text", "row").mapInArrow(find, schema("hash", "row"))
 
 
 def _repeated_seeds(seeds: DataFrame, buckets: int) -> DataFrame:
@@ -148,7 +139,7 @@ def _repeated_seeds(seeds: DataFrame, buckets: int) -> DataFrame:
         many = ~(new & np.append(new[1:], True)) if len(new) else new
         known = unpack(table, SETTLED, hash=np.uint64, row=np.uint64)
         seed, row = np.concatenate([seed[many], known[0]]), np.concatenate([row[many], known[1]])
-        return pa.Table.from_batches([pack(deal(row, buckets), hash=seed, row=row)])
+        return pa.Table.from_batches([pack(deal(row, buckets), by=row, hash=seed, row=row)])
 
     return seeds.groupBy("bucket").applyInArrow(compare, schema("hash", "row"))
 
@@ -160,18 +151,19 @@ def _candidates(docs: DataFrame, seeds: DataFrame, size: int, buckets: int) -> D
         hashes, rows = unpack(right, hash=np.uint64, row=np.uint64)
         wanted = np.unique(follow(hashes, rows))
         found = []
-        for s in slices(left.column("text")) if len(wanted) else ():
-            row = _table_column(left, "row", s).view(np.uint64)
-            key = _table_column(left, "key", s)
-            if not np.isin(row, rows).any():
-                continue
-            w = Windows(s, size)
-            if len(w.at):
-                which = np.flatnonzero(np.isin(follow(w.seed, row[w.doc]), wanted))
-                a, b = w.full(which)
-                doc = w.doc[which]
-                place = w.at[which] - w.words.bounds[doc]
-                found.append((a, b, key[doc], place, row[doc]))
+        for part in unpack_documents(left) if len(wanted) else ():
+            for s in slices(part.column("text")):
+                row = column(part, "row", s).view(np.uint64)
+                key = column(part, "key", s)
+                if not np.isin(row, rows).any():
+                    continue
+                w = Windows(s, size)
+                if len(w.at):
+                    which = np.flatnonzero(np.isin(follow(w.seed, row[w.doc]), wanted))
+                    a, b = w.full(which)
+                    doc = w.doc[which]
+                    place = w.at[which] - w.words.bounds[doc]
+                    found.append((a, b, key[doc], place, row[doc]))
         if not found:
             return pa.Table.from_batches([], pa.schema(WINDOW_FIELDS))
         a, b, key, place, row = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -181,10 +173,10 @@ def _candidates(docs: DataFrame, seeds: DataFrame, size: int, buckets: int) -> D
         place = place.astype(np.int32)
         late = ~new
         return pa.Table.from_batches([
-            pack(deal(a[new], buckets), OPEN, a=a[new], b=b[new], key=key[new], place=place[new],
-                 row=row[new]),
-            pack(deal(row[late], buckets), SETTLED, a=None, b=None, key=None, place=place[late],
-                 row=row[late])])
+            pack(deal(a[new], buckets), OPEN, row[new], a=a[new], b=b[new], key=key[new],
+                 place=place[new], row=row[new]),
+            pack(deal(row[late], buckets), SETTLED, row[late], a=None, b=None, key=None,
+                 place=place[late], row=row[late])])
 
     return docs.groupBy("bucket").cogroup(seeds.groupBy("bucket")).applyInArrow(
         extend, schema("a", "b", "key", "place", "row"))
@@ -208,23 +200,17 @@ def _later_copies(candidates: DataFrame, buckets: int) -> DataFrame:
         late = order[~_earliest(a[order], b[order], key[order], place[order])] if len(a) else order
         known = unpack(table, SETTLED, place=np.int32, row=np.uint64)
         row = np.concatenate([row[late], known[1]])
-        return pa.Table.from_batches(
-            [pack(deal(row, buckets), place=np.concatenate([place[late], known[0]]), row=row)])
+        place = np.concatenate([place[late], known[0]])
+        return pa.Table.from_batches([pack(deal(row, buckets), by=row, place=place, row=row)])
 
     return candidates.groupBy("bucket").applyInArrow(compare, schema("place", "row"))
 
 
-def _covered(row: np.ndarray, bounds: np.ndarray, size: int, copies: pa.Table) -> np.ndarray:
+def _covered(place: np.ndarray, ranges: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """Marks the words of the slice that a later copy covers."""
-    place, owners = unpack(copies, place=np.int32, row=np.uint64)
-    cover = np.zeros(bounds[-1] + 1, np.int64)
-    if len(place):
-        order = np.argsort(owners, kind="stable")
-        place, owners = place[order], owners[order]
-        low, high = np.searchsorted(owners, row), np.searchsorted(owners, row, "right")
-        start = place[ragged(low, high - low)] + np.repeat(bounds[:-1], high - low)
-        np.add.at(cover, start, 1)
-        np.add.at(cover, start + size, -1)
+    start = place + np.repeat(bounds[:-1], np.diff(ranges))
+    cover = np.bincount(start, minlength=bounds[-1] + 1) - \
+        np.bincount(start + size, minlength=bounds[-1] + 1)
     return np.cumsum(cover)[:-1] > 0
 
 
@@ -232,36 +218,7 @@ def later_copies(docs: DataFrame, size: int, buckets: int, key: str, text: str)
     """Packed places of all windows that also start earlier."""
     own = _identity(docs, key, text)
     seeds = _repeated_seeds(_seeds(own, size, buckets), buckets)
-    return _later_copies(_candidates(_dealt(own, buckets), seeds, size, buckets), buckets)
-
-
-def _dealt(own: DataFrame, buckets: int) -> DataFrame:
-    """Rows with the bucket of their identity, as ``deal`` gives it."""
-    shifted = F.shiftrightunsigned("row", 20)
-    return own.withColumn("bucket", (shifted % buckets).cast("int"))
-
-
-def _finish(docs: DataFrame, size: int, key: str, text: str, out: str,
-            write: Callable[[pa.Table, Slice, np.ndarray, np.ndarray, np.ndarray], pa.Table],
-            ) -> DataFrame:
-    buckets = bucket_count(docs, text)
-    copies = later_copies(docs, size, buckets, key, text)
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    rows = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names, strict=True)),
-                       F.xxhash64(key, text).alias("row"))
-    place = names[docs.columns.index(text)]
-
-    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
-        done = []
-        for s in slices(left.column(place)):
-            w = words(s.data, s.offsets)
-            row = _table_column(left, "row", s).view(np.uint64)
-            gone = _covered(row, w.bounds, size, right)
-            done.append(write(left.slice(s.first, len(row)), s, w.start, w.end, w.bounds, gone))
-        return pa.concat_tables(done)
-
-    return _dealt(rows, buckets).groupBy("bucket").cogroup(copies.groupBy("bucket")) \
-        .applyInArrow(apply, out)
+    return _later_copies(_candidates(pack_documents(own, buckets), seeds, size, buckets), buckets)
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW, key: str = "doc_id",
@@ -275,28 +232,23 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, key: str = "doc_id",
     names = docs.columns
     place = names.index(text)
 
-    def write(rows, s, start, end, bounds, gone):
-        rows = rows.select(range(len(names)))
-        if gone.any():
-            before = np.concatenate(([0], end[:-1]))
-            heads = bounds[:-1][bounds[:-1] < bounds[1:]]
-            before[heads] = s.offsets[:-1][bounds[:-1] < bounds[1:]]
-            cut = np.zeros(len(s.data) + 1, np.int32)
-            cut[before[gone]] += 1
-            np.subtract.at(cut, end[gone], 1)
-            stays = np.cumsum(cut[:-1]) == 0
-            offsets = np.concatenate(([0], np.cumsum(stays)))[s.offsets].astype(np.int32)
-            old = rows.column(place).combine_chunks()
-            kept = pa.StringArray.from_buffers(len(old), pa.py_buffer(offsets),
-                                               pa.py_buffer(np.ascontiguousarray(s.data[stays])))
-            kept = pa.compute.if_else(pa.compute.is_null(old), pa.scalar(None, pa.string()), kept)
-            rows = rows.set_column(place, f"c{place}", kept)
-        return rows
-
-    out = _finish(docs, size, key, text,
-                  ", ".join(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(docs.schema)),
-                  write)
-    return out.toDF(*names)
+    def write(rows: pa.Table, s: Slice, found: np.ndarray, ranges: np.ndarray) -> pa.Table:
+        if not len(found):
+            return rows.select(range(len(names)))
+        start, end, bounds = words(s.data, s.offsets)
+        gone = _covered(found, ranges, bounds, size)
+        before = np.concatenate(([0], end[:-1]))
+        filled = bounds[:-1] < bounds[1:]
+        before[bounds[:-1][filled]] = s.offsets[:-1][filled]
+        length = len(s.data) + 1
+        cut = np.bincount(before[gone], minlength=length) - np.bincount(end[gone], minlength=length)
+        stays = np.cumsum(cut[:-1]) == 0
+        offsets = np.concatenate(([0], np.cumsum(stays)))[s.offsets]
+        return replace_texts(rows, len(names), place, offsets, s.data[stays])
+
+    buckets = bucket_count(docs, text)
+    copies = later_copies(docs, size, buckets, key, text)
+    return with_places(docs, copies, buckets, key, text, write, same_columns(docs)).toDF(*names)
 
 
 def kept_words(docs: DataFrame, size: int = WINDOW, key: str = "doc_id",
@@ -304,7 +256,9 @@ def kept_words(docs: DataFrame, size: int = WINDOW, key: str = "doc_id",
     """A digest of what ``remove_repeats`` keeps: for every row its number of words, how
     many are removed, and the SHA-256 of the kept ones joined by single spaces."""
 
-    def write(rows, s, start, end, bounds, gone):
+    def write(rows: pa.Table, s: Slice, found: np.ndarray, ranges: np.ndarray) -> pa.Table:
+        bounds = words(s.data, s.offsets).bounds
+        gone = _covered(found, ranges, bounds, size)
         n, lost = np.diff(bounds), np.diff(np.concatenate(([0], np.cumsum(gone)))[bounds])
         whole, digests = s.data.tobytes(), []
         for i in range(len(n)):
@@ -316,10 +270,12 @@ def kept_words(docs: DataFrame, size: int = WINDOW, key: str = "doc_id",
         return pa.table({"c": rows.column(0), "n_words": n, "n_removed": lost,
                          "kept_sha256": pa.array(digests, pa.string())})
 
+    buckets = bucket_count(docs, text)
+    copies = later_copies(docs, size, buckets, key, text)
     kind = docs.schema[key].dataType.simpleString()
-    out = _finish(docs.select(key, text), size, key, text,
-                  f"c {kind}, n_words long, n_removed long, kept_sha256 string", write)
-    return out.withColumnRenamed("c", key)
+    return with_places(docs.select(key, text), copies, buckets, key, text, write,
+                       f"c {kind}, n_words long, n_removed long, kept_sha256 string") \
+        .withColumnRenamed("c", key)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
