@@ -119,6 +119,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
         F.coalesce(F.col("component_id") == F.col("node"), F.lit(True)).alias("kept"))
 
 
+def distinct_documents(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
+                       text: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, of which one document of each component stays."""
+    gone = near_duplicates(docs, size, percent, key, text).where("NOT kept") \
+        .select(key).distinct()
+    return docs.join(gone, key, "left_anti").select(*docs.columns)
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate components of the whole corpus, on two-word shingles."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), size=2)
