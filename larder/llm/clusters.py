@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.exchange import unpack
-from larder.llm.similarity import exact_links, likely_links
+from larder.llm.similarity import grouped_links, likely_links
 
 #: Texts of a cluster that one task compares at once.
 BLOCK_TEXTS = 1000
@@ -43,10 +43,11 @@ def likely_clusters(keys: DataFrame, kind: type = np.uint64) -> DataFrame:
     return connected_components(keys.groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
 
-def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, percent: int
-                     ) -> DataFrame:
+def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, percent: int,
+                     tasks: int) -> DataFrame:
     """(node, component) of texts, given as (node, text), whose sets are similar enough and
-    that lie in one of the likely ``clusters`` (node, component)."""
+    that lie in one of the likely ``clusters`` (node, component).  Blocks of clusters are dealt
+    to ``tasks`` groups, which follow the size of the input."""
     size = clusters.groupBy("component").agg(F.count("*").alias("n"))
     placed = clusters.join(size, "component").select(
         "node", F.col("component").alias("cluster"),
@@ -55,17 +56,21 @@ def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, p
     texts = texts.join(placed, "node").checkpoint()
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("node")
-        asks = table.column("asks").to_numpy()
+        table = table.sort_by([(c, "ascending") for c in ("cluster", "block", "node")])
         elements, bounds = shingle(table.column("text"))
-        return _links(*exact_links(elements, bounds, table.column("node").to_numpy(), percent,
-                                   asks if asks.any() else None))
+        group = table.column("cluster").to_numpy() * (1 << 20) + table.column("block").to_numpy()
+        return _links(*grouped_links(elements, bounds, table.column("node").to_numpy(), group,
+                                     percent, table.column("asks").to_numpy()))
+
+    def linked(rows: DataFrame) -> DataFrame:
+        task = F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks)).alias("task")
+        return rows.select("*", task).groupBy("task").applyInArrow(compare, "a long, b long")
 
     first = F.when(F.col("node") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)) \
         .otherwise(F.array("own"))
     inside = texts.select("node", "text", "cluster", F.explode(first).alias("block"),
                           F.lit(False).alias("asks"))
-    found = inside.groupBy("cluster", "block").applyInArrow(compare, "a long, b long").checkpoint()
+    found = linked(inside).checkpoint()
 
     large = placed.where("blocks > 1").select("node", "cluster")
     if large.isEmpty():
@@ -81,5 +86,4 @@ def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, p
         F.lit(True).alias("asks"))
     others = texts.where("blocks > 1").join(outside, "node", "left_anti").select(
         "node", "text", "cluster", F.col("own").alias("block"), F.lit(False).alias("asks"))
-    across = asking.union(others).groupBy("cluster", "block").applyInArrow(compare, "a long, b long")
-    return connected_components(found.union(across))
+    return connected_components(found.union(linked(asking.union(others))))

@@ -107,7 +107,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     def cut(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         return shingles(*buffer_of(texts), size)
 
-    linked = exact_components(docs, likely, cut, percent)
+    linked = exact_components(docs, likely, cut, percent, buckets)
     copies = known.select("set_a", "set_b", "node").join(
         sets.select("set_a", "set_b", F.col("node").alias("first")), ["set_a", "set_b"])
     component = copies.join(linked.withColumnRenamed("node", "first"), "first", "left") \

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 
 from larder.llm.exchange import firsts
-from larder.llm.textkit import mix, ragged
+from larder.llm.textkit import follow, mix, ragged
 
 #: How many of the 32 or 64 symbols in a check, of two bits each, may differ.  A pair of
 #: similarity 0.8 differs in 15 % of them on average; the limits are 5 and 5.7 standard
@@ -170,8 +170,34 @@ def exact_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, perc
     return np.concatenate(left), np.concatenate(right)
 
 
-def subset(elements: np.ndarray, bounds: np.ndarray, which: np.ndarray
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """The sets of some items, in the given order."""
-    size = np.diff(bounds)[which]
-    return elements[ragged(bounds[which], size)], np.concatenate(([0], np.cumsum(size)))
+def grouped_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, group: np.ndarray,
+                  percent: int, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``exact_links`` for many groups, whose items stand together.
+
+    All items are compared with the first one of their group at once; only groups in which
+    some aren't linked with it, or in which items are ``asking``, are looked at alone."""
+    if not len(item):
+        return item, item
+    new = firsts(group)
+    head = np.flatnonzero(new)
+    end = np.append(head[1:], len(item))
+    which = np.cumsum(new) - 1
+    size = np.diff(bounds)
+    own = follow(elements, mix(which.astype(np.uint64))[np.repeat(np.arange(len(item)), size)])
+    first = np.sort(own[ragged(bounds[head], size[head])])
+    place = np.minimum(np.searchsorted(first, own), max(len(first) - 1, 0))
+    shared = first[place] == own if len(first) else np.zeros(len(own), bool)
+    both = np.diff(np.concatenate(([0], np.cumsum(shared)))[bounds])
+    near = (100 * both >= percent * (size + size[head][which] - both)) & (size > 0)
+    asked = np.bincount(which[asking], minlength=len(head)) > 0
+    easy = ~asked[which] & near & ~new
+    left, right = [item[head][which][easy]], [item[easy]]
+    odd = np.bincount(which[~near & ~new], minlength=len(head)) > 0
+    for g in np.flatnonzero(asked | (odd & (end - head > 2))).tolist():
+        a, b = head[g], end[g]
+        part = slice(bounds[a], bounds[b])
+        links = exact_links(elements[part], bounds[a:b + 1] - bounds[a], item[a:b], percent,
+                            asking[a:b] if asked[g] else None)
+        left.append(links[0])
+        right.append(links[1])
+    return np.concatenate(left), np.concatenate(right)
