@@ -108,8 +108,8 @@ DRIVERS = Contract(
     pii=("driver_name", "driver_phone", "national_id"),
     dimension_columns=("driver_id", "shift", "vehicle_type", "hire_date", "rating_avg",
                        "on_time_rate", "cancel_rate", "is_active"),
-    tracked=(("shift", None), ("vehicle_type", None), ("rating_avg", 2), ("on_time_rate", 4),
-             ("cancel_rate", 4), ("is_active", None)),
+    tracked=(("rating_avg", 2), ("on_time_rate", 4), ("cancel_rate", 4), ("shift", None),
+             ("vehicle_type", None), ("is_active", None)),
 )
 AGENTS = Contract(
     "agents", "agent_snapshot", "agent_id",

@@ -19,7 +19,10 @@ def rank_by(df: DataFrame, value: str, name: str = "rank", ranges: int | None =
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranged = df.repartitionByRange(n, order).select("*", F.spark_partition_id().alias("_range"))
+    # Range boundaries are sampled, so the ranges are written once and read by both sides
+    # of the join below.
+    ranged = df.repartitionByRange(n, order).select(
+        "*", F.spark_partition_id().alias("_range")).checkpoint()
     counts = ranged.groupBy("_range", value).agg(F.count(F.lit(1)).alias("_n"))
     inside = Window.partitionBy("_range").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)

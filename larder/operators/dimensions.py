@@ -43,7 +43,7 @@ def stored_value(column: str, scale: int | None, contract: Contract) -> Column:
         return F.col(column)
     precision = {"rating_avg": 3, "on_time_rate": 5, "cancel_rate": 5, "resolution_rate": 5,
                  "csat_score": 3, "avg_handle_time_min": 8}.get(column, 18)
-    return F.col(column).cast(DecimalType(precision, scale))
+    return F.col(column).try_cast(DecimalType(precision, scale))
 
 
 def daily_rows(valid: DataFrame, contract: Contract, date_col: str = "batch_date") -> DataFrame:
@@ -113,8 +113,7 @@ def scd2_merge(dimension: DataFrame, incoming: DataFrame, contract: Contract, ba
     New key: open a version from the batch date.  Changed tracked value: close the
     current version the day before and open a new one.  Unchanged, or absent from
     the copy: nothing.  The batch date must be later than every stored version
-    start; the daily job guarantees it by merging into the snapshot of the last
-    completed date.  A full outer join on the business key; one shuffle.
+    start; merging an older date fails.  A full outer join on the business key; one shuffle.
     """
     key = contract.key
     bd = F.to_date(F.lit(batch_date))
@@ -137,7 +136,10 @@ def scd2_merge(dimension: DataFrame, incoming: DataFrame, contract: Contract, ba
             compare_value(f"i.{column}", scale))
     closes = in_dim & in_copy & differs
     old_version = F.struct(
-        F.col("c.start_date").alias("start_date"),
+        F.when(F.coalesce((F.col("c.start_date") > bd) | (closes & (F.col("c.start_date") == bd)),
+                          F.lit(False)),
+               F.raise_error(F.lit(f"{contract.name}: {batch_date} isn't after all stored versions"))
+               .cast("date")).otherwise(F.col("c.start_date")).alias("start_date"),
         F.when(closes, F.date_sub(bd, 1)).otherwise(F.col("c.end_date")).alias("end_date"),
         (~closes).alias("is_current"),
         F.col("c.surrogate_key").alias("surrogate_key"),

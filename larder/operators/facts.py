@@ -33,7 +33,7 @@ def money(c: str | Column, precision: int = 12) -> Column:
     integer digits than the type holds."""
     d = C.strip(c).try_cast(DecimalType(38, 9))
     bound = F.lit(10 ** (precision - 2)).cast(DecimalType(38, 9))
-    return F.when(F.abs(d) < bound, d.cast(DecimalType(precision, 2)))
+    return F.when(F.abs(d) < bound, d.try_cast(DecimalType(precision, 2)))
 
 
 def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

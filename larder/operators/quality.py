@@ -30,9 +30,9 @@ from larder.contracts import Contract
 from larder.functions import columns as C
 
 # Default patterns of the business rules.
-EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$"
-PHONE_PATTERN = r"^0(10|11|12|15)[0-9]{8}$"
-AGENT_PHONE_PATTERN = r"^(10|11|12|15)[0-9]{8}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+\z"
+PHONE_PATTERN = r"^0(10|11|12|15)[0-9]{8}\z"
+AGENT_PHONE_PATTERN = r"^(10|11|12|15)[0-9]{8}\z"
 RATING_RANGE = (0.0, 5.0)
 RATE_RANGE = (0.0, 1.0)
 AMOUNT_MIN = 0.0

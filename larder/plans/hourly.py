@@ -102,7 +102,7 @@ def stored_ids(store: Store, table: str, key: str | list[str], schema: str, load
     of every id ever stored.
     """
     keys = [key] if isinstance(key, str) else key
-    return store.read(table, schema).where(F.col("load_id") != load_id).select(*keys).distinct()
+    return store.committed(table, schema).where(F.col("load_id") != load_id).select(*keys).distinct()
 
 
 def first_copy_status(clean: DataFrame, key: str, done_before: DataFrame, resolved: Column,
@@ -208,7 +208,7 @@ def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
     store.write_load(quarantine_rows(validated, K.TICKETS, load_id),
                      f"{QUARANTINE}/table=tickets", ["run_date", "load_id"])
     clean = X.with_ticket_measures(Q.clean_rows(validated))
-    orders = store.read(ORDER_FACTS, ORDER_FACT_SCHEMA).select("order_id", "region_id")
+    orders = store.visible(ORDER_FACTS, ORDER_FACT_SCHEMA, load_id).select("order_id", "region_id")
     resolved = X.resolve_tickets(clean, orders, dims.agents, dims.customers, dims.drivers)
     before = stored_ids(store, TICKET_FACTS, "ticket_id", TICKET_FACT_SCHEMA, load_id)
     rows = store.stage(first_copy_status(resolved, "ticket_id", before, F.col("resolved")),
@@ -333,12 +333,13 @@ FEEDS = (K.ORDERS, K.TICKETS, K.TICKET_EVENTS)
 
 
 def pending_files(store: Store, feeds: dict[str, DataFrame]) -> DataFrame:
-    """Feed files not yet recorded as loaded."""
+    """Feed files that no committed load has recorded as loaded; files of a load that
+    stopped on its way are pending again."""
     files = None
     for df in feeds.values():
         f = df.select("source_file").distinct()
         files = f if files is None else files.unionByName(f)
-    done = store.read(PROGRESS, PROGRESS_SCHEMA).select("source_file")
+    done = store.committed(PROGRESS, PROGRESS_SCHEMA).select("source_file")
     return files.distinct().join(done, "source_file", "left_anti")
 
 
@@ -370,8 +371,8 @@ def run_hourly(store: Store, feeds: dict[str, DataFrame], dims: Dimensions,
         feed_metrics("ticket_events", batch["ticket_events"], events))
     store.write_load(report.withColumn("load_id", F.lit(load_id).cast("bigint")), LOAD_METRICS,
                      ["load_id"])
-    store.append(pending.select(F.lit(load_id).cast("bigint").alias("load_id"), "source_file"),
-                 PROGRESS)
+    store.write_load(pending.select(F.lit(load_id).cast("bigint").alias("load_id"), "source_file"),
+                     PROGRESS, ["load_id"])
     store.commit_load(load_id, "hourly", "feeds")
     return load_id
 

@@ -66,11 +66,22 @@ class Store:
     LOADS = "_loads"
     LOADS_SCHEMA = "load_id bigint, kind string, label string"
 
+    STARTED = "_started"
+
     def next_load_id(self) -> int:
-        """One counter for every load: the last committed id plus one, so a load
-        that never committed is redone under the same id."""
-        last = self.read(self.LOADS, self.LOADS_SCHEMA).agg(F.max("load_id")).first()[0]
-        return 1 if last is None else int(last) + 1
+        """Begin a load: one counter for all loads, and no id is given out twice, so what
+        a load that stopped has left behind never becomes part of another one."""
+        ids = self.read(self.STARTED, "load_id bigint").unionByName(
+            self.read(self.LOADS, self.LOADS_SCHEMA).select("load_id"))
+        load_id = int(ids.agg(F.max("load_id")).first()[0] or 0) + 1
+        self.append(self.spark.createDataFrame([(load_id,)], "load_id bigint"), self.STARTED)
+        return load_id
+
+    def visible(self, table: str, schema: StructType | str, load_id: int) -> DataFrame:
+        """Rows that a running load sees: those of committed loads and its own."""
+        done = self.read(self.LOADS, self.LOADS_SCHEMA).select("load_id").unionByName(
+            self.spark.createDataFrame([(load_id,)], "load_id bigint"))
+        return self.read(table, schema).join(done, "load_id", "left_semi")
 
     def committed(self, table: str, schema: StructType | str | None = None) -> DataFrame | None:
         """Rows of a per-load table written by committed loads only."""
@@ -100,9 +111,19 @@ class Store:
             "written_at", F.current_timestamp())
         self.append(marker, "_snapshots")
 
-    def versions(self, before: int) -> dict[str, int]:
-        """Latest version of every table below ``before``: one small read per load."""
+    def _marks(self, own: int | None = None) -> DataFrame | None:
+        """Marks of snapshots that committed loads, or the load ``own``, have written."""
         marks = self.read("_snapshots")
+        if marks is None:
+            return None
+        done = self.read(self.LOADS, self.LOADS_SCHEMA).select(F.col("load_id").alias("version"))
+        if own is not None:
+            done = done.unionByName(self.spark.createDataFrame([(own,)], "version bigint"))
+        return marks.join(done, "version", "left_semi")
+
+    def versions(self, before: int, own: int | None = None) -> dict[str, int]:
+        """Latest version of every table below ``before``: one small read per load."""
+        marks = self._marks(own)
         if marks is None:
             return {}
         rows = marks.where(F.col("version") < before).groupBy("table").agg(
@@ -110,17 +131,13 @@ class Store:
         return {r["table"]: int(r["v"]) for r in rows}
 
     def current_version(self, table: str, before: int | None = None) -> int | None:
-        """Latest version written by a committed load, or the latest one below
-        ``before`` (every id below a running load's id is committed)."""
-        marks = self.read("_snapshots")
+        """Latest version written by a committed load, if asked for below ``before``."""
+        marks = self._marks()
         if marks is None:
             return None
         marks = marks.where(F.col("table") == table)
         if before is not None:
             marks = marks.where(F.col("version") < before)
-        else:
-            done = self.read(self.LOADS, self.LOADS_SCHEMA).select(F.col("load_id").alias("version"))
-            marks = marks.join(done, "version", "left_semi")
         return marks.agg(F.max("version")).first()[0]
 
     def read_snapshot(self, table: str, schema: StructType | str,

@@ -259,17 +259,17 @@ pairs as (
     lag({S.text('d.is_active')}) over w as p_active
   from daily d window w as (partition by d.driver_id order by d.batch_date))
 select p.driver_id, p.batch_date,
-  concat_ws(',', case when p_shift <> {S.text('shift')} then 'shift' end,
-            case when p_vehicle <> {S.text('vehicle_type')} then 'vehicle_type' end,
-            case when p_rating <> {S.dec('rating_avg', 18, 2)} then 'rating_avg' end,
+  concat_ws(',', case when p_rating <> {S.dec('rating_avg', 18, 2)} then 'rating_avg' end,
             case when p_on_time <> {S.dec('on_time_rate', 18, 4)} then 'on_time_rate' end,
             case when p_cancel <> {S.dec('cancel_rate', 18, 4)} then 'cancel_rate' end,
-            case when p_active <> {S.text('is_active')} then 'is_active' end) <> '' as changed,
-  concat_ws(',', case when p_shift <> {S.text('shift')} then 'shift' end,
+            case when p_shift <> {S.text('shift')} then 'shift' end,
             case when p_vehicle <> {S.text('vehicle_type')} then 'vehicle_type' end,
-            case when p_rating <> {S.dec('rating_avg', 18, 2)} then 'rating_avg' end,
+            case when p_active <> {S.text('is_active')} then 'is_active' end) <> '' as changed,
+  concat_ws(',', case when p_rating <> {S.dec('rating_avg', 18, 2)} then 'rating_avg' end,
             case when p_on_time <> {S.dec('on_time_rate', 18, 4)} then 'on_time_rate' end,
             case when p_cancel <> {S.dec('cancel_rate', 18, 4)} then 'cancel_rate' end,
+            case when p_shift <> {S.text('shift')} then 'shift' end,
+            case when p_vehicle <> {S.text('vehicle_type')} then 'vehicle_type' end,
             case when p_active <> {S.text('is_active')} then 'is_active' end) as changed_columns
 from pairs p join copies c on p.batch_date = c.batch_date
 where p.prev_date = c.prev_copy

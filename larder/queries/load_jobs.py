@@ -6,7 +6,7 @@ folder and returns what it stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -76,10 +76,16 @@ def order_row_status(wh: Warehouse) -> DataFrame:
 
 
 def stream_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per arrival hour: files and order rows in, clean, rejected, loaded, already
-    loaded and orphaned."""
+    """Per arrival hour: files and order rows in, clean, rejected, loaded, already loaded
+    (in an earlier hour; copies within the hour in which an order loads count as loaded)
+    and orphaned."""
     wh = Warehouse(spark, sf_dir)
-    return H.order_hour_metrics(wh.order_feed, order_row_status(wh))
+    hour = F.struct("arrival_date", "arrival_hour")
+    loaded = F.min(F.when(F.col("resolved"), hour)).over(Window.partitionBy("order_id"))
+    rows = order_row_status(wh).withColumn("_loaded", loaded)
+    status = F.when(F.col("_loaded") < hour, "already_loaded") \
+        .when(F.col("resolved"), "loaded").otherwise("orphaned")
+    return H.order_hour_metrics(wh.order_feed, rows.withColumn("status_", status))
 
 
 def acceptance_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,14 +123,12 @@ STREAM_METRICS_SQL = S.LOADED_ORDER_CTES + f"""
     and f.delivery_fee >= 0 and f.discount_amount >= 0 and f.total_amount >= 0),
 ranked as (
   select *, customer_sk is not null and driver_sk is not null and restaurant_known as ok,
-    row_number() over (partition by order_id order by arrival_date, arrival_hour, source_file) as n,
-    first_value(customer_sk is not null and driver_sk is not null and restaurant_known)
-      over (partition by order_id order by arrival_date, arrival_hour, source_file) as first_ok
+    arrival_date + arrival_hour * interval 1 hour as at
   from clean),
 status as (
   select arrival_date, arrival_hour,
-    case when n = 1 and ok then 'loaded' when n = 1 then 'orphaned'
-         when first_ok then 'already_loaded' else 'orphaned' end as s
+    case when min(at) filter (where ok) over (partition by order_id) < at then 'already_loaded'
+         when ok then 'loaded' else 'orphaned' end as s
   from ranked),
 totals as (
   select arrival_date, arrival_hour, count(distinct source_file) as files, count(*) as rows_in

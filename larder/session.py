@@ -28,12 +28,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName("larder")
     conf = dict(RECOMMENDED_CONF)
-    conf.update({"spark.sql.shuffle.partitions": str(shuffle_partitions),
-                 "spark.ui.enabled": "false"})
+    conf["spark.ui.enabled"] = "false"
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

@@ -1,20 +1,15 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from larder.session import build_session
 
-LANDED = ["order_feed", "ticket_feed", "ticket_event_feed", "customer_snapshot", "driver_snapshot",
-          "agent_snapshot", "restaurant_snapshot", "region_snapshot", "city_snapshot",
-          "segment_snapshot", "reason_snapshot", "priority_snapshot"]
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -39,30 +34,3 @@ def spark() -> SparkSession:
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
-
-
-def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in LANDED:
-        con.execute(f"create view {t} as select * from read_parquet('{sf_dir}/{t}.parquet')")
-    return con
-
-
-def normalise(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalise(x) for x in r) for r in df.collect()), key=repr)
-
-
-def assert_matches_sql(df, sql: str, sf_dir: str) -> None:
-    """The DataFrame's rows equal the expected-result SQL's rows (as bags)."""
-    expected = sorted((tuple(normalise(x) for x in r) for r in duck(sf_dir).execute(sql).fetchall()),
-                      key=repr)
-    got = rows_of(df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    diff = [(g, e) for g, e in zip(got, expected) if g != e]
-    assert not diff, diff[:5]

@@ -231,3 +231,48 @@ def test_distributed_rank_matches_window_rank(spark):
     expected = {r["id"]: r["r"] for r in df.select(
         "id", F.rank().over(Window.orderBy(F.desc("v"))).alias("r")).collect()}
     assert got == expected
+
+
+def test_ranks_of_many_groups_over_several_ranges(spark):
+    from larder.functions.ranking import rank_by
+
+    df = spark.range(300_000).selectExpr("id", "cast(pmod(xxhash64(id), 90000) as decimal(12,2)) as v")
+    ranked = rank_by(df, "v", ranges=8).checkpoint()
+    assert ranked.count() == 300_000
+    ranked.createOrReplaceTempView("ranked_groups")
+    wrong = spark.sql("""
+        with n as (select v, count(*) as n, min(rank) as low, max(rank) as high from ranked_groups group by v),
+             s as (select *, 1 + coalesce(sum(n) over (order by v desc rows between unbounded preceding
+                                                       and 1 preceding), 0) as right_rank from n)
+        select count(*) from s where low != right_rank or high != right_rank""").first()[0]
+    assert wrong == 0
+
+
+def test_patterns_reject_a_trailing_line_break(spark):
+    from larder.operators import quality as Q
+
+    rows = [("a@b.com\n", "01012345678\n"), ("a@b.com", "01012345678")]
+    df = spark.createDataFrame(rows, "email string, phone string")
+    got = df.selectExpr(f"email rlike r'{Q.EMAIL_PATTERN}'", f"phone rlike r'{Q.PHONE_PATTERN}'").collect()
+    assert [tuple(r) for r in got] == [(False, False), (True, True)]
+
+
+def test_money_that_overflows_on_rounding_is_null(spark):
+    from larder.operators.facts import money
+
+    df = spark.createDataFrame([("9999999999.996",), ("1.005",)], "v string")
+    assert [r[0] for r in df.select(money("v")).collect()][0] is None
+
+
+def test_merging_an_older_date_fails(spark):
+    import pytest
+
+    from larder import contracts as K
+    from larder.operators.dimensions import scd2_merge
+
+    stored = spark.sql("""select 1L as customer_id, date'2026-03-05' as start_date, cast(null as date) as end_date,
+                          true as is_current, 7L as surrogate_key, 2L as segment_id""")
+    copy = spark.sql("select 1L as customer_id, 3L as segment_id")
+    with pytest.raises(Exception, match="isn't after all stored versions"):
+        scd2_merge(stored, copy, K.CUSTOMERS, "2026-03-04").collect()
+    assert scd2_merge(stored, copy, K.CUSTOMERS, "2026-03-06").count() == 2

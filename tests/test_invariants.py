@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -125,3 +126,25 @@ def test_end_to_end_schedule_loads_every_resolvable_order_once(spark, small):
     tickets = store.committed(H.TICKET_FACTS)
     assert tickets.groupBy("ticket_id").count().where("count > 1").count() == 0
     assert tickets.join(facts.select("order_id"), "order_id", "left_anti").count() == 0
+
+
+def test_stop_before_the_commit_loses_nothing(spark, small, monkeypatch):
+    wh = Warehouse(spark, small)
+    feeds = H.landed_feeds(wh.land)
+    store = fresh_store(spark, "stopped")
+    half = H.pending_files(store, feeds).where(F.col("source_file") < "stream/2026-03-04")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "commit_load", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            H.run_hourly(store, feeds, dims(wh), files=half)
+    H.run_hourly(store, feeds, dims(wh))
+    delivered = {"orders": "order_feed", "tickets": "ticket_feed", "ticket_events": "ticket_event_feed"}
+    for r in H.load_report(store).collect():
+        assert r["rows_loaded"] + r["rows_rejected"] + r["rows_orphaned"] + r["rows_skipped"] == \
+            wh.land.table(delivered[r["feed"]]).count()
+    ids = store.committed(H.ORDER_FACTS).select("order_id")
+    assert ids.count() == ids.distinct().count()
