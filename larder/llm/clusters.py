@@ -8,7 +8,7 @@ with every other block.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from larder.llm.components import connected_components
 from larder.llm.exchange import unpack
 from larder.llm.similarity import grouped_links, likely_links
+from larder.llm.textkit import SLICE_BYTES
 
 #: Texts of a cluster that one task compares at once.
 BLOCK_TEXTS = 1000
@@ -30,6 +31,18 @@ def _links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"a": pa.array(left.astype(np.int64)), "b": pa.array(right.astype(np.int64))})
 
 
+def _portions(texts: pa.ChunkedArray, group: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole groups with about a slice's bytes of text each."""
+    size = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy())
+    ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+    first = 0
+    while first < len(group):
+        fits = ends[(ends > first) & (size[ends - 1] <= size[first] + SLICE_BYTES)]
+        last = int(fits[-1]) if len(fits) else int(ends[ends > first][0])
+        yield first, last
+        first = last
+
+
 def likely_clusters(keys: DataFrame, kind: type = np.uint64) -> DataFrame:
     """(node, component) of items that share a key (of a numpy ``kind``) and have similar
     signatures."""
@@ -57,14 +70,19 @@ def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, p
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("cluster", "block", "node")])
-        elements, bounds = shingle(table.column("text"))
         group = table.column("cluster").to_numpy() * (1 << 20) + table.column("block").to_numpy()
-        return _links(*grouped_links(elements, bounds, table.column("node").to_numpy(), group,
-                                     percent, table.column("asks").to_numpy()))
+        found = [_links(np.empty(0), np.empty(0))]
+        for a, b in _portions(table.column("text"), group):
+            part = table.slice(a, b - a)
+            found.append(_links(*grouped_links(
+                *shingle(part.column("text")), part.column("node").to_numpy(), group[a:b], percent,
+                part.column("asks").to_numpy())))
+        return pa.concat_tables(found)
 
     def linked(rows: DataFrame) -> DataFrame:
         task = F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks)).alias("task")
-        return rows.select("*", task).groupBy("task").applyInArrow(compare, "a long, b long")
+        # A stated number of partitions: these small rows take long, so none are merged.
+        return rows.select("*", task).repartition(tasks, "task").groupBy("task").applyInArrow(compare, "a long, b long")
 
     first = F.when(F.col("node") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)) \
         .otherwise(F.array("own"))

@@ -22,8 +22,8 @@ from larder.llm.textkit import SPACE, ragged, span_hashes
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 END_OF_TEXT = "<|endoftext|>"
 
-#: Pieces that one worker remembers; beyond, it starts anew (some 120 MB).
-REMEMBERED = 700_000
+#: Pieces that one worker remembers; beyond, it starts anew (some 80 MB).
+REMEMBERED = 400_000
 
 
 def vocabulary_folder(folder: str | None = None) -> str:
