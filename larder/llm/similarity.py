@@ -41,12 +41,13 @@ class Plan(NamedTuple):
 
 def distinct(item: np.ndarray, element: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct elements (64-bit hashes) of each item's set, sorted by item, and the
-    range of each item.  Some upper bits of the elements make room for the item's number."""
+    range of each item.  The lowest bits of the elements make room for the item's number; 20
+    are left out of the result, so that it doesn't depend on how many items there are."""
     bits = np.uint64(max(1, int(n).bit_length()))
     keys = np.sort((item.astype(np.uint64) << (np.uint64(64) - bits)) | (element >> bits))
     keys = keys[firsts(keys)]
     bounds = np.searchsorted(keys, np.arange(n, dtype=np.uint64) << (np.uint64(64) - bits))
-    return mix(keys << bits), np.append(bounds, len(keys))
+    return mix((keys << bits) >> np.uint64(20)), np.append(bounds, len(keys))
 
 
 def signatures(elements: np.ndarray, bounds: np.ndarray, symbols: int) -> np.ndarray:
