@@ -90,14 +90,24 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+#: Values that ``mix`` handles at once, so that they stay in the cache.
+_MIXED = 1 << 14
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit values whose every output bit depends on every input bit."""
-    x = x ^ (x >> np.uint64(30))
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return x
+    out = np.array(x, np.uint64, order="C")
+    flat = out.reshape(-1)
+    shifted = np.empty(min(_MIXED, len(flat)), np.uint64)
+    for i in range(0, len(flat), _MIXED):
+        part = flat[i:i + _MIXED]
+        own = shifted[:len(part)]
+        part ^= np.right_shift(part, np.uint64(30), out=own)
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= np.right_shift(part, np.uint64(27), out=own)
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= np.right_shift(part, np.uint64(31), out=own)
+    return out
 
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -115,14 +125,27 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n + 1]
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal bytes anywhere."""
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Weighted sums of the bytes before each place."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * _power(_BASE, len(data))[:-1], out=total[1:])
+    return total
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, equal for equal bytes anywhere."""
+    total = _sums(data)
     own = (total[end] - total[start]) * _power(_UNBASE, len(data))[start]
     return mix(own + (end - start).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, edges: np.ndarray, n: int) -> np.ndarray:
+    """``span_hashes`` from each of the ascending ``edges`` to the n-th after it."""
+    total = _sums(data)[edges]
+    own = (total[n:] - total[:-n]) * _power(_UNBASE, len(data))[edges[:-n]]
+    return mix(own + (edges[n:] - edges[:-n]).astype(np.uint64))
+
+
 def follow(a: np.ndarray, b: np.ndarray, salt: int = 1) -> np.ndarray:
     """Hashes of the sequences "a, then b"."""
     return mix(a * np.uint64(0xD6E8FEB86659FD93) + b + np.uint64(salt))
