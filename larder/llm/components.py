@@ -2,7 +2,7 @@
 
 Each round hangs every node under its smallest neighbour (once for the larger, once for
 the smaller neighbours), which keeps the number of links and roughly halves the depth.
-The rounds end when all links are stars.  Nothing is gathered: a node with millions of
+The rounds end as soon as all links are stars.  Nothing is gathered: a node with millions of
 links is aggregated before its rows meet, and the join that follows can be split.
 """
 
@@ -18,6 +18,14 @@ def _hang(links: DataFrame) -> DataFrame:
     return links.join(least, "a").select("a", "b", F.least("a", "m").alias("m"))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbours."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """(node, component): each node that has a link to another, with the smallest node
     that it can reach.  Nulls and links of a node to itself are ignored; an empty table
@@ -25,16 +33,12 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     links = links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")) \
         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("a") != F.col("b"))) \
         .distinct().checkpoint()
-    seen = None
-    while True:
+    while not _all_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         small = _hang(large.where("a != b").distinct())
         links = small.select(F.col("b").alias("a"), F.col("m").alias("b")) \
             .union(small.select("a", F.col("m").alias("b"))) \
             .where("a != b").distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        seen = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

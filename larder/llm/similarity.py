@@ -143,18 +143,21 @@ def exact_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, perc
     """Links that connect all items whose sets have 100 * intersection >= percent * union.
 
     The first item is compared with all others, and so is each one that it isn't linked
-    with.  With ``asking``, only the marked items are compared with all others.
+    with.  With ``asking``, only the marked items are compared with all others, which are
+    known to be connected with each other.
 
-    Two sets that are similar enough share one of their rarest elements: of a set of n
-    elements at least percent * n / 100 are in the other set too, so the n + 1 less that
-    number that come first can't all be missing there.  Only items that share such an
-    element, and aren't connected yet, are compared in full."""
+    Two sets that are similar enough share some of their rarest elements: each has at least
+    need = percent * size / 100 elements of the other, so at least k of these are among the
+    size - need + k rarest of both.  Only items that share so many of them, and aren't
+    connected yet, are compared in full."""
     code = pd.factorize(elements)[0]
     rank = np.empty(int(code.max(initial=-1)) + 1, np.int64)
     rank[np.argsort(np.bincount(code, minlength=len(rank)), kind="stable")] = np.arange(len(rank))
     size = np.diff(bounds)
     code = np.sort((np.repeat(np.arange(len(size)), size) << 32) | rank[code]) & 0xFFFFFFFF
-    rare = np.minimum(size, size + 1 + -percent * size // 100)
+    need = -(-percent * size // 100)
+    least = np.maximum(1, np.minimum(size - need, need))
+    rare = np.minimum(size, size - need + least)
     own_rare = code[ragged(bounds[:-1], rare)]
     order = np.argsort(own_rare, kind="stable")
     holder = np.repeat(np.arange(len(size)), rare)[order]
@@ -167,22 +170,24 @@ def exact_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, perc
     def ask(i: int) -> None:
         own = code[bounds[i]:bounds[i + 1]]
         keys = own[:rare[i]]
-        near = np.zeros(len(size), bool)
-        near[holder[ragged(holders[keys], holders[keys + 1] - holders[keys])]] = True
-        others = np.flatnonzero(near & (label != label[i]))
+        common = np.bincount(holder[ragged(holders[keys], holders[keys + 1] - holders[keys])],
+                             minlength=len(size))
+        others = np.flatnonzero((common >= np.minimum(least, least[i])) & (label != label[i]))
         if not len(others):
             return
         present[own] = True
         shared = np.concatenate(([0], np.cumsum(present[code[ragged(bounds[others], size[others])]])))
         present[own] = False
         both = np.diff(shared[np.concatenate(([0], np.cumsum(size[others])))])
-        near[:] = False
+        near = np.zeros(len(size), bool)
         near[others[100 * both >= percent * (size[others] + size[i] - both)]] = True
         join(i, near, label, item, left, right)
 
     if asking is None:
         ask(0)
         asking = label != label[0]
+    else:
+        label[~asking] = np.argmin(asking)
     for i in np.flatnonzero(asking).tolist():
         ask(i)
     return np.concatenate(left), np.concatenate(right)
