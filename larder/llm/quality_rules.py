@@ -26,18 +26,24 @@ class Band(NamedTuple):
     least_chars_per_token: float
     most_chars_per_token: float
     most_partial: float
-    least_entropy: float
+    least_entropy: tuple[float, ...]
 
 
-#: Bands by script; entropy is in bits per token.  They are wide: text of 50 words that says
-#: something stays within them.  An English-centred byte-level vocabulary needs more, and
-#: more often partial, tokens for scripts other than Latin.
+#: Lengths in tokens, as powers of two, for which a band states its least entropy; between
+#: them it is interpolated.  A long text uses more of the vocabulary than a short one.
+LENGTHS = (6, 7, 8, 9, 10, 11, 12, 13)
+
+#: Bands by script; entropy is in bits per token.  An English-centred byte-level vocabulary
+#: needs more, and more often partial, tokens for scripts other than Latin, and for Vietnamese.
+#: For Latin, Vietnamese and Cyrillic the entropy and partial limits lie just outside what
+#: clean text measures; the others are wide.
 BANDS = {
-    "latin": Band(1.2, 8.0, 0.25, 4.5),
-    "greek": Band(0.6, 4.0, 0.95, 3.5),
-    "cyrillic": Band(0.6, 4.0, 0.95, 3.5),
-    "semitic": Band(0.5, 4.0, 0.98, 3.5),
-    "other": Band(0.2, 4.0, 1.0, 3.5),
+    "latin": Band(1.2, 8.0, 0.4, (4.6, 5.3, 5.65, 5.9, 6.15, 6.35, 6.45, 6.5)),
+    "greek": Band(0.6, 4.0, 0.95, (3.5,) * len(LENGTHS)),
+    "cyrillic": Band(0.75, 2.5, 0.65, (4.6,) * len(LENGTHS)),
+    "semitic": Band(0.5, 4.0, 0.98, (3.5,) * len(LENGTHS)),
+    "other": Band(0.2, 4.0, 1.0, (3.1,) * len(LENGTHS)),
+    "vietnamese": Band(0.9, 2.5, 0.7, (4.8,) * len(LENGTHS)),
 }
 SCRIPTS = list(BANDS)
 
@@ -105,7 +111,7 @@ def surface(s: Slice) -> dict[str, np.ndarray]:
 
 
 def fertility(s: Slice, folder: str, vocabulary: str) -> dict[str, np.ndarray]:
-    """Characters per token, share of partial characters and entropy of tokens."""
+    """Number of tokens, characters per token, share of partial characters and entropy."""
     bpe = encoder(folder, vocabulary)
     ids, bounds = bpe.encode(s.data, s.offsets)
     n = np.diff(bounds)
@@ -117,15 +123,20 @@ def fertility(s: Slice, folder: str, vocabulary: str) -> dict[str, np.ndarray]:
     count = np.diff(np.append(cuts, len(keys))).astype(float)
     doc = (keys[cuts] >> np.uint64(32)).astype(np.int64)
     spread = np.bincount(doc, count * np.log2(count), len(n))
-    return {"chars_per_token": chars / some,
+    return {"n_tokens": n,
+            "chars_per_token": chars / some,
             "partial_share": _per_document(bpe.partial[ids], bounds) / some,
             "token_entropy": np.log2(some) - spread / some}
 
 
 def scripts(s: Slice) -> np.ndarray:
-    """The script of most letters, as a place in SCRIPTS; the first one if there are none."""
+    """The script of most letters, as a place in SCRIPTS; the first one if there are none.
+    Latin text is Vietnamese if many letters are among those with two marks (0xE1 ..)."""
     of = SCRIPT_OF[s.data]
-    return np.argmax([_per_document(of == k, s.offsets) for k in range(len(SCRIPTS))], axis=0)
+    letters = np.array([_per_document(of == k, s.offsets) for k in range(len(SCRIPTS))])
+    script = np.argmax(letters, axis=0)
+    marked = 20 * _per_document(s.data == 0xE1, s.offsets) > letters[0]
+    return np.where((script == 0) & marked, SCRIPTS.index("vietnamese"), script)
 
 
 def measure(s: Slice, folder: str, vocabulary: str) -> dict[str, np.ndarray]:
@@ -135,7 +146,9 @@ def measure(s: Slice, folder: str, vocabulary: str) -> dict[str, np.ndarray]:
         (100 * out["n_repeat_words"] > 50 * out["n_words"])
     out |= fertility(s, folder, vocabulary)
     script = scripts(s)
-    low, high, partial, entropy = np.array([BANDS[k] for k in SCRIPTS])[script].T
+    low, high, partial = np.array([BANDS[k][:3] for k in SCRIPTS])[script].T
+    length = np.log2(np.maximum(out["n_tokens"], 1))
+    entropy = np.choose(script, [np.interp(length, LENGTHS, BANDS[k].least_entropy) for k in SCRIPTS])
     out["kept"] = ~out["base_failed"] & (out["chars_per_token"] >= low) & \
         (out["chars_per_token"] <= high) & (out["partial_share"] <= partial) & \
         (out["token_entropy"] >= entropy)

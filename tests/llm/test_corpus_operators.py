@@ -20,6 +20,13 @@ from larder.llm import (bpe_chunks, compression_quality, graph_search, line_dedu
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n_words string, bucket int"
 
+#: Ordinary prose, made up for these tests.
+PROSE = ("The baker opens her shop before dawn and puts the first loaves on a wooden shelf by the "
+         "window. Fishermen come in for coffee, talk about the wind, and leave with warm bread "
+         "under their coats. By eight o'clock children press their noses to the glass, since "
+         "every Friday there are small buns with raisins. When the last tray is empty, she "
+         "sweeps the floor, counts the coins and walks home along the harbour.")
+
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
@@ -155,6 +162,8 @@ def test_packing_is_gapless_and_tight(docs, rows):
 
 
 def test_quality_rules(docs, spark):
+    # The other documents are random letters, which the bands reject.
+    docs = docs.union(spark.createDataFrame([(-1, PROSE, "kept", 0)], SCHEMA))
     got = {r.doc_id: r for r in quality_rules.rate_documents(docs).collect()}
     n = docs.where("text is null").first().doc_id
     assert got[n].n_words == 0 and got[n].base_failed and not got[n].kept
@@ -163,6 +172,17 @@ def test_quality_rules(docs, spark):
     assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (10, 12, 3, 1, 6)
     good = quality_rules.good_documents(docs)
     assert good.columns == docs.columns and 0 < good.count() < docs.count()
+    assert [r.doc_id for r in good.collect()] == [-1]
+
+
+def test_texts_full_of_signs_leave_the_bands(spark):
+    """The prose is kept; the same prose with made-up signs at each word is not."""
+    signs = ["&&&", "$$$", "###", "%%%", "***"]
+    noise = " ".join(w + signs[i * i % 5] for i, w in enumerate(PROSE.split()))
+    rows = spark.createDataFrame([(1, PROSE), (2, noise)], "doc_id long, text string")
+    got = {r.doc_id: r for r in quality_rules.rate_documents(rows).collect()}
+    assert not got[1].base_failed and not got[2].base_failed
+    assert got[1].kept and not got[2].kept
 
 
 def test_scores_learn_from_labels(spark):
