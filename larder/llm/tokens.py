@@ -57,38 +57,43 @@ class BpeEncoder:
         return self._bpe.encode_to_numpy(text, allowed_special="all")
 
     @staticmethod
-    def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _solid(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether the character before each place surely isn't white space; some of two and
+        three bytes might be."""
+        last, second, third = (data[np.maximum(end - k, 0)] for k in (1, 2, 3))
+        unsure = (last >= 0x80) & ((second == 0xC2) | (
+            (second >= 0x80) & (second < 0xC0) & (third >= 0xE1) & (third <= 0xE3)))
+        return ~SPACE[last] & ~unsure
+
+    @classmethod
+    def pieces(cls, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the pieces, and for each document the range of its pieces.
 
         A piece begins where a document does and at white space after a character that
-        surely isn't white space; characters that might be (some of two and three bytes)
-        merely make a piece longer."""
+        surely isn't white space; characters that might be merely make a piece longer."""
         if not len(data):
             return np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
         space = SPACE[data]
         at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-        before = np.stack([data[np.maximum(at - k, 0)] for k in (1, 2, 3)])
-        tail = before[0] >= 0x80
-        unsure = tail & ((before[1] == 0xC2) | (
-            (before[1] >= 0x80) & (before[1] < 0xC0) & (before[2] >= 0xE1) & (before[2] <= 0xE3)))
         begins = np.zeros(len(data), bool)
-        begins[at[~unsure]] = True
+        begins[at[cls._solid(data, at)]] = True
         begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         start = np.flatnonzero(begins)
         return start, np.searchsorted(start, offsets)
 
     def _learn(self, data: np.ndarray, keys: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        spaced = SPACE[data[start]]
+        joined = SPACE[data[start]] & self._solid(data, start + size)
         found, lengths = [], np.empty(len(keys), np.int64)
-        # Pieces that begin with white space can be encoded in one go, one after the other.
-        group = np.flatnonzero(spaced)
+        # Pieces that begin with white space can be encoded in one go, one after the other,
+        # unless they also end in it (at the end of a text): it would merge with the next piece's.
+        group = np.flatnonzero(joined)
         if len(group):
             text = data[ragged(start[group], size[group])].tobytes().decode("utf-8", "replace")
             ids = self.library_ids(text)
             cuts = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(size[group])) + 1
             lengths[group] = np.diff(cuts, prepend=0)
             found.append(ids)
-        alone = np.flatnonzero(~spaced)
+        alone = np.flatnonzero(~joined)
         for i in alone.tolist():
             text = data[start[i]:start[i] + size[i]].tobytes().decode("utf-8", "replace")
             found.append(self.library_ids(text))

@@ -11,11 +11,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from larder.llm import (bpe_chunks, compression_quality, graph_search, line_dedup, near_dedup,
-                        packing, quality_rules, substring_dedup, toxicity, warc)
+                        packing, quality_rules, substring_dedup, tokens, toxicity, warc)
+from larder.llm.textkit import buffer_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n_words string, bucket int"
@@ -141,6 +143,15 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, rows):
     assert all(r.text == texts[r.doc_id] for r in bpe_chunks.decode_documents(encoded).collect())
 
 
+@pytest.mark.parametrize("texts", [["Foo\n", "Bar\n\nBaz"], ["a b\u00a0", "c\n\nd"], [" ", "x  y", "z\n "]])
+def test_white_space_at_the_end_of_a_text_stays_apart(texts):
+    new = tokens.BpeEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for _ in range(2):
+        ids, bounds = new.encode(*buffer_of(pa.array(texts)))
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+            assert ids[a:b].tolist() == new.library_ids(text).tolist()
+
+
 def test_packing_is_gapless_and_tight(docs, rows):
     pieces = packing.packed_documents(docs, length=256).collect()
     by_sequence = collections.defaultdict(list)
