@@ -31,8 +31,8 @@ PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 VERSION = re.compile(rb"WARC/1\.\d\r\n")
 MEMBER = b"\x1f\x8b\x08"
 
-#: Uncompressed bytes taken from a gzip member at once.
-STEP = 1 << 20
+#: Compressed bytes taken from a gzip member at once; a power of 16.
+STEP = 1 << 16
 
 FOUND = ("archive string, position long, record_type string, record_id string, uri string, "
          "refers_to string, payload binary, payload_bytes long, payload_digest string, "
@@ -146,23 +146,39 @@ def plain_records(data: bytes) -> Iterator[tuple[int, Record | Gap]]:
 
 
 def _member(data: bytes, at: int) -> tuple[bytes, int, bool]:
-    """What can be read of the gzip member at a place, where it ends, and if it is whole."""
-    inflate, parts, rest = zlib.decompressobj(31), [], data[at:]
+    """What can be read of the gzip member at a place, where reading ends, and if it is whole.
+
+    The library gives no output for a step in which it meets damage.  Such a step is taken
+    again in smaller ones, the last byte by single bytes of output, so all text before the
+    damage is read."""
+    inflate, parts, step = zlib.decompressobj(31), [], STEP
+    while not inflate.eof and at < len(data):
+        before = inflate.copy()
+        try:
+            parts.append(inflate.decompress(data[at:at + step]))
+            at = min(at + step, len(data))
+        except zlib.error:
+            if step == 1:
+                parts.extend(_last_bytes(before, data[at:at + 1]))
+                return b"".join(parts), at, False
+            inflate, step = before, step // 16
+    return b"".join(parts), at - len(inflate.unused_data), inflate.eof
+
+
+def _last_bytes(inflate, rest: bytes) -> Iterator[bytes]:
+    """The output before the damage in ``rest``, byte by byte."""
     try:
-        while not inflate.eof and rest:
-            parts.append(inflate.decompress(rest, STEP))
+        while out := inflate.decompress(rest, 1):
+            yield out
             rest = inflate.unconsumed_tail
-        if inflate.eof:
-            return b"".join(parts), len(data) - len(inflate.unused_data), True
     except zlib.error:
-        pass
-    return b"".join(parts), at, False
+        return
 
 
 def archive_records(data: bytes) -> Iterator[tuple[int, Record | Gap]]:
     """Records and gaps of an archive, compressed or not.  In compressed archives positions
     are those of gzip members, and a gap within a readable member counts its plain bytes."""
-    if not data.startswith(MEMBER) and VERSION.search(data[:STEP]):
+    if not data.startswith(MEMBER) and VERSION.search(data[:1 << 20]):
         yield from plain_records(data)
         return
     at = 0

@@ -262,6 +262,28 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     assert any(isinstance(x, warc.Gap) and x.reason == "broken gzip member" for x in found)
 
 
+def _record(body: bytes) -> bytes:
+    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+
+
+def _blocks(archive: bytes) -> list[bytes]:
+    return [x.block for _, x in warc.archive_records(archive) if isinstance(x, warc.Record)]
+
+
+def test_records_before_the_damage_in_a_member_are_read():
+    """Deliberately damaged members, made up for this test."""
+    rng = np.random.default_rng(3)
+    bodies = [base64.b64encode(rng.bytes(3000)) for _ in range(200)]
+    member = gzip.compress(b"".join(map(_record, bodies)))
+    for share in (0.02, 0.5, 0.9):
+        at = int(len(member) * share)
+        found = _blocks(member[:at] + bytes(64) + member[at + 64:] + gzip.compress(_record(b"next")))
+        assert found[-1] == b"next" and found[:-1] == bodies[:len(found) - 1]
+        assert len(found) - 1 >= int(200 * share) - 1
+    # A wrong checksum at the end costs no record.
+    assert _blocks(member[:-8] + bytes(8)) == bodies
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (near_dedup.near_duplicates(none), substring_dedup.kept_words(none),
