@@ -4,9 +4,9 @@ A payload that several pages share is stored once; the other pages revisit it.
 are written by Spark's own text writer, whose separator is the two line breaks that end a
 record, so a task that is lost or run twice leaves no partial archive.
 
-The reader checks every record.  After a failed check it looks for the next version line,
-or the next gzip member in compressed archives, goes on from there, and reports the bytes
-in between as a gap.
+The reader checks every record.  After a failed check it looks for the next version line or
+gzip member, whichever comes first, goes on from there, and reports the bytes in between as
+a gap.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ ARCHIVE_PAGES = 2000
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 VERSION = re.compile(rb"WARC/1\.\d\r\n")
 MEMBER = b"\x1f\x8b\x08"
+START = re.compile(VERSION.pattern + b"|" + MEMBER)
 
 #: Compressed bytes taken from a gzip member at once; a power of 16.
 STEP = 1 << 16
@@ -175,20 +176,34 @@ def _last_bytes(inflate, rest: bytes) -> Iterator[bytes]:
         return
 
 
+def _next_start(data: bytes, at: int, unread: int) -> int:
+    """The next place from ``at`` on where reading can go on: a gzip member that holds a
+    version line, or a version line that isn't before ``unread``."""
+    for start in START.finditer(data, at):
+        if start[0] != MEMBER:
+            if start.start() >= unread:
+                return start.start()
+        elif VERSION.search(_member(data, start.start())[0]):
+            return start.start()
+    return len(data)
+
+
 def archive_records(data: bytes) -> Iterator[tuple[int, Record | Gap]]:
     """Records and gaps of an archive, compressed or not.  In compressed archives positions
     are those of gzip members, and a gap within a readable member counts its plain bytes."""
-    if not data.startswith(MEMBER) and VERSION.search(data[:1 << 20]):
-        yield from plain_records(data)
-        return
     at = 0
     while at < len(data):
-        text, end, whole = _member(data, at)
-        yield from ((at, x) for _, x in plain_records(text))
-        if not whole:
-            later = data.find(MEMBER, at + 1)
-            end = later if later >= 0 else len(data)
-            yield at, Gap(end - at, "broken gzip member")
+        if data.startswith(MEMBER, at):
+            text, end, whole = _member(data, at)
+            yield from ((at, x) for _, x in plain_records(text))
+            reason = "" if whole else "broken gzip member"
+        else:
+            record, end, reason = _record_at(data, at)
+            if record:
+                yield at, record
+        if reason:
+            end = _next_start(data, at + 1, end)
+            yield at, Gap(end - at, reason)
         at = end
 
 

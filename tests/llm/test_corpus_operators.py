@@ -284,6 +284,19 @@ def test_records_before_the_damage_in_a_member_are_read():
     assert _blocks(member[:-8] + bytes(8)) == bodies
 
 
+def test_records_after_a_damaged_start_are_read():
+    """Deliberately damaged archives, made up for this test."""
+    large = _record(b"x" * (3 << 20)).replace(b"WARC/1.0", b"WARC?1.0")
+    later = [b"two", b"three"]
+    # A compressed payload isn't an archive member.
+    inner = _record(gzip.compress(b"a page")).replace(b"WARC/1.0", b"WARC?1.0")
+    for start in (large, inner):
+        archive = start + b"".join(map(_record, later))
+        assert _blocks(archive) == later
+        assert [x.size for _, x in warc.archive_records(archive) if isinstance(x, warc.Gap)] == [len(start)]
+        assert _blocks(start + gzip.compress(_record(b"two")) + _record(b"three")) == later
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (near_dedup.near_duplicates(none), substring_dedup.kept_words(none),
