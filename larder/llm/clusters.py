@@ -2,8 +2,8 @@
 
 Likely links give clusters, and only the texts of clusters travel for the exact check.  A
 cluster is checked in blocks of bounded size.  Blocks share the cluster's first text, which
-ties together what is similar to it; the few texts that it doesn't reach are then compared
-with every other block.
+ties together what is similar to it.  The texts that it doesn't reach are dealt to parts of
+bounded size as well, and every part is then compared with every block and every other part.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.exchange import unpack
+from larder.llm.exchange import firsts, unpack
 from larder.llm.similarity import grouped_links, likely_links
 from larder.llm.textkit import SLICE_BYTES
 
@@ -56,6 +56,29 @@ def likely_clusters(keys: DataFrame, kind: type = np.uint64) -> DataFrame:
     return connected_components(keys.groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
 
+def meetings(texts: DataFrame, outside: DataFrame) -> DataFrame:
+    """(node, text, cluster, block, asks): ``texts`` of clusters in groups in which each text
+    that is ``outside`` (node, cluster) of the largest component meets all others.
+
+    Outside texts form parts.  Part p meets block b of the component in group p * blocks + b,
+    and part q in a group with a negative number.  So a group holds two blocks' texts at most,
+    as far as the hash deals them evenly."""
+    parts = outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("parts"))
+    rows = texts.where("blocks > 1").join(parts, "cluster") \
+        .join(outside.select("node", F.lit(True).alias("outside")), "node", "left") \
+        .withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")))
+    with_blocks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                              lambda b: F.col("part") * F.col("blocks") + b)
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    with_parts = F.transform(every, lambda q: -1 - F.least("part", q) * F.col("parts")
+                             - F.greatest("part", q))
+    inside = F.transform(every, lambda p: p * F.col("blocks") + F.col("own"))
+    asks = F.col("outside").isNotNull()
+    return rows.select("node", "text", "cluster", F.explode(
+        F.when(asks, F.concat(with_blocks, with_parts)).otherwise(inside)).alias("block"),
+        asks.alias("asks"))
+
+
 def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, percent: int,
                      tasks: int) -> DataFrame:
     """(node, component) of texts, given as (node, text), whose sets are similar enough and
@@ -70,7 +93,7 @@ def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, p
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("cluster", "block", "node")])
-        group = table.column("cluster").to_numpy() * (1 << 20) + table.column("block").to_numpy()
+        group = np.cumsum(firsts(table.column("cluster").to_numpy(), table.column("block").to_numpy()))
         found = [_links(np.empty(0), np.empty(0))]
         for a, b in _portions(table.column("text"), group):
             part = table.slice(a, b - a)
@@ -97,11 +120,5 @@ def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, p
         .select("node", "cluster", F.coalesce("component", "node").alias("component"))
     main = member.groupBy("cluster", "component").count().groupBy("cluster") \
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = member.join(main, "cluster").where("component != main").select("node")
-    asking = texts.join(outside, "node").select(
-        "node", "text", "cluster",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.lit(True).alias("asks"))
-    others = texts.where("blocks > 1").join(outside, "node", "left_anti").select(
-        "node", "text", "cluster", F.col("own").alias("block"), F.lit(False).alias("asks"))
-    return connected_components(found.union(linked(asking.union(others))))
+    outside = member.join(main, "cluster").where("component != main").select("node", "cluster")
+    return connected_components(found.union(linked(meetings(texts, outside))))

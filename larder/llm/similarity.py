@@ -143,8 +143,8 @@ def exact_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, perc
     """Links that connect all items whose sets have 100 * intersection >= percent * union.
 
     The first item is compared with all others, and so is each one that it isn't linked
-    with.  With ``asking``, only the marked items are compared with all others, which are
-    known to be connected with each other.
+    with.  With ``asking``, only the marked items are compared with those not marked, which
+    are known to be connected with each other; if all are marked, with all others.
 
     Two sets that are similar enough share some of their rarest elements: each has at least
     need = percent * size / 100 elements of the other, so at least k of these are among the
@@ -172,7 +172,7 @@ def exact_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, perc
         keys = own[:rare[i]]
         common = np.bincount(holder[ragged(holders[keys], holders[keys + 1] - holders[keys])],
                              minlength=len(size))
-        others = np.flatnonzero((common >= np.minimum(least, least[i])) & (label != label[i]))
+        others = np.flatnonzero((common >= np.minimum(least, least[i])) & (label != label[i]) & asked)
         if not len(others):
             return
         present[own] = True
@@ -183,11 +183,13 @@ def exact_links(elements: np.ndarray, bounds: np.ndarray, item: np.ndarray, perc
         near[others[100 * both >= percent * (size[others] + size[i] - both)]] = True
         join(i, near, label, item, left, right)
 
+    asked = np.ones(len(size), bool)
     if asking is None:
         ask(0)
         asking = label != label[0]
-    else:
-        label[~asking] = np.argmin(asking)
+    elif not asking.all():
+        asked = ~asking
+        label[asked] = np.argmin(asking)
     for i in np.flatnonzero(asking).tolist():
         ask(i)
     return np.concatenate(left), np.concatenate(right)

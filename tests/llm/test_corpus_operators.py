@@ -13,9 +13,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from larder.llm import (bpe_chunks, compression_quality, graph_search, line_dedup, near_dedup,
+from larder.llm import (bpe_chunks, clusters, compression_quality, graph_search, line_dedup, near_dedup,
                         packing, quality_rules, substring_dedup, tokens, toxicity, warc)
 from larder.llm.textkit import buffer_of
 
@@ -93,6 +94,36 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert near_dedup.distinct_documents(docs, size=2).columns == docs.columns
 
 
+def test_large_clusters_are_compared_in_bounded_groups(spark, monkeypatch):
+    """Made-up texts in one cluster, of which few reach its first text."""
+    monkeypatch.setattr(clusters, "BLOCK_TEXTS", 40)
+    rng = np.random.default_rng(8)
+    template = [f"same{i}" for i in range(30)]
+    texts = []
+    for i in range(100):
+        own = template + [f"own{i}_{j}" for j in range(14)]
+        texts += [" ".join([*own, *(f"x{rng.integers(1 << 40)}" for _ in range(k))]) for k in range(4)]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "node long, text string").checkpoint()
+    cluster = frame.select("node", F.lit(0).cast("long").alias("component"))
+
+    def cut(column):
+        return near_dedup.shingles(*buffer_of(column), 1)
+
+    largest, meetings = [], clusters.meetings
+
+    def watched(*frames):
+        met = meetings(*frames).checkpoint()
+        largest.append(met.groupBy("cluster", "block").count().agg(F.max("count")).first()[0])
+        return met
+
+    monkeypatch.setattr(clusters, "meetings", watched)
+    found = clusters.exact_components(frame, cluster, cut, 80, 8)
+    expected = components({i: set(t.split()) for i, t in rows}, 80)
+    assert {r.node: r.component for r in found.collect()} == expected
+    assert largest[0] <= 3 * 40
+
+
 def test_passages_equal_all_windows(docs, rows):
     last, first, words = 1 << 62, {}, {}
     for key, text, *_ in rows:
