@@ -70,6 +70,18 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
         first = last
 
 
+def pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text whose terms are parted by spaces, in pieces that cut no term."""
+    start = 0
+    while len(text) - start > size:
+        end = text.find(b" ", start + size)
+        if end < 0:
+            break
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Words of every document; a word never crosses from one document to the next."""
     if not len(data):
