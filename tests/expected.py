@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import duckdb
+import glob
+import os
 
-LANDED = ["order_feed", "ticket_feed", "ticket_event_feed", "customer_snapshot", "driver_snapshot",
-          "agent_snapshot", "restaurant_snapshot", "region_snapshot", "city_snapshot",
-          "segment_snapshot", "reason_snapshot", "priority_snapshot"]
+import duckdb
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection that sees every table of the folder under its name."""
     con = duckdb.connect()
-    for t in LANDED:
-        con.execute(f"create view {t} as select * from read_parquet('{sf_dir}/{t}.parquet')")
+    for path in glob.glob(os.path.join(sf_dir, "*.parquet")):
+        con.execute(f"create view {os.path.basename(path)[:-8]} as select * from read_parquet('{path}')")
     return con
 
 
