@@ -187,16 +187,20 @@ def resolve_tickets(tickets: DataFrame, loaded_orders: DataFrame, agents: DataFr
     ``loaded_orders`` holds (order_id, region_id) of stored order facts: only its
     key columns are read, never broadcast by force.  A ticket loads when its order
     is loaded and its agent known; customer and driver keys may stay null.
-    The region always comes from the order.
+    The region always comes from the order.  If ``loaded_orders`` has a load_hour, orders
+    that loaded after the ticket arrived don't count.
     """
+    timed = "load_hour" in loaded_orders.columns
     orders = loaded_orders.select("order_id", F.col("region_id").alias("_order_region"),
-                                  F.lit(True).alias("_order"))
+                                  (F.col("load_hour") if timed else F.lit(True)).alias("_order"))
     t = tickets.drop("region_id") if "region_id" in tickets.columns else tickets
     j = (t.join(orders, "order_id", "left")
          .join(agents, "agent_id", "left")
          .join(customers, "customer_id", "left")
          .join(drivers, "driver_id", "left"))
     missing_order = F.col("_order").isNull()
+    if timed:
+        missing_order = missing_order | (F.col("_order") > F.col("arrival_ts"))
     missing_agent = F.col("agent_sk").isNull()
     count = C.count_true([missing_order, missing_agent])
     return j.select(

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder import contracts as K
@@ -26,7 +26,6 @@ from larder.functions import columns as C
 from larder.operators import facts as X
 from larder.operators import quality as Q
 from larder.plans.store import Store
-from larder.sources import files as FS
 from larder.sources.tables import ARRIVAL_ORDER, with_arrival
 
 ORDER_FACTS = "fact_orders"
@@ -37,7 +36,6 @@ TICKET_ORPHANS = "orphan_fact_tickets"
 QUARANTINE = "quarantine"
 HOUR_METRICS = "hour_metrics"
 LOAD_METRICS = "load_metrics"
-BAD_FILES = "bad_files"
 PROGRESS = "_progress"
 
 ORDER_FACT_SCHEMA = (
@@ -93,38 +91,33 @@ class Dimensions:
 # ---------------------------------------------------------------- row status
 
 
-def stored_ids(store: Store, table: str, key: str | list[str], schema: str, load_id: int
-               ) -> DataFrame:
-    """Ids stored by earlier loads (this load's own partitions left out).
+def stored_ids(store: Store, table: str, key: str, schema: str, load_id: int) -> DataFrame:
+    """Ids stored by earlier loads (this load's own partitions left out).  A record that is
+    sent again may carry other dates, so only the id tells whether it is stored."""
+    return store.committed(table, schema).where(F.col("load_id") != load_id).select(key).distinct()
 
-    With the table's date partition column among ``key`` the anti-join lets
-    dynamic partition pruning read only the dates present in the batch, instead
-    of every id ever stored.
-    """
-    keys = [key] if isinstance(key, str) else key
-    return store.committed(table, schema).where(F.col("load_id") != load_id).select(*keys).distinct()
+
+def still_parked(parked: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Parked rows without those that a corrected copy has just loaded."""
+    return parked.join(rows.where(F.col("status_") == "loaded").select(key), key, "left_anti")
 
 
-def first_copy_status(clean: DataFrame, key: str, done_before: DataFrame, resolved: Column,
-                      also: list[str] | None = None) -> DataFrame:
+def first_copy_status(clean: DataFrame, key: str, done_before: DataFrame, resolved: Column
+                      ) -> DataFrame:
     """Status of each clean row: 'already_loaded', 'loaded' or 'orphaned'.
 
-    The first clean copy of a key in arrival order decides; later copies are
-    already loaded when it loaded, orphaned otherwise; keys stored by earlier
-    loads are already loaded.
+    The first clean copy of a key, in arrival order, whose parents are known loads.  Copies
+    before it are orphaned, later ones already loaded, and so are all copies of keys that
+    earlier loads stored.  ``parks`` marks the first copy of a key of which none loads.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
-    flagged = clean.withColumn("_copy", F.row_number().over(w)).withColumn(
-        "_ok", resolved).withColumn("_first_ok", F.first("_ok").over(w))
-    flagged = flagged.join(done_before.withColumn("_before", F.lit(True)), [key, *(also or [])],
-                           "left")
-    status = (F.when(F.col("_before").isNotNull(), F.lit("already_loaded"))
-              .when(F.col("_copy") == 1, F.when(F.col("_ok"), F.lit("loaded"))
-                    .otherwise(F.lit("orphaned")))
-              .when(F.col("_first_ok"), F.lit("already_loaded"))
-              .otherwise(F.lit("orphaned")))
-    return flagged.withColumn("status_", status).withColumn("first_copy", F.col("_copy") == 1) \
-        .drop("_copy", "_ok", "_first_ok", "_before")
+    w, at = Window.partitionBy(key), F.struct(*ARRIVAL_ORDER)
+    flagged = clean.withColumns({"_ok": F.min(F.when(resolved, at)).over(w),
+                                 "_first": F.min(at).over(w)})
+    flagged = flagged.join(done_before.withColumn("_before", F.lit(True)), key, "left")
+    status = (F.when(F.col("_before").isNotNull() | (at > F.col("_ok")), F.lit("already_loaded"))
+              .when(at == F.col("_ok"), F.lit("loaded")).otherwise(F.lit("orphaned")))
+    parks = F.col("_before").isNull() & F.col("_ok").isNull() & (at == F.col("_first"))
+    return flagged.withColumns({"status_": status, "parks": parks}).drop("_ok", "_first", "_before")
 
 
 def quarantine_rows(validated: DataFrame, contract: K.Contract, load_id: int) -> DataFrame:
@@ -152,10 +145,9 @@ def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
 
     clean = X.with_order_measures(Q.clean_rows(validated))
     resolved = X.resolve_orders(clean, dims.customers, dims.drivers, dims.restaurants)
-    before = stored_ids(store, ORDER_FACTS, ["order_id", "order_date_id"], ORDER_FACT_SCHEMA,
-                        load_id)
-    rows = store.stage(first_copy_status(resolved, "order_id", before, F.col("resolved"),
-                                         also=["order_date_id"]), "orders_status", load_id)
+    before = stored_ids(store, ORDER_FACTS, "order_id", ORDER_FACT_SCHEMA, load_id)
+    rows = store.stage(first_copy_status(resolved, "order_id", before, F.col("resolved")),
+                       "orders_status", load_id)
 
     facts = rows.where((F.col("status_") == "loaded")).select(
         "order_id", "customer_sk", "restaurant_id", "driver_sk", "region_id", "order_time",
@@ -167,7 +159,7 @@ def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
     store.write_load(facts, ORDER_FACTS, ["order_date_id", "load_id"])
 
     parked_before = store.read_snapshot(ORDER_ORPHANS, ORDER_ORPHAN_SCHEMA, before=load_id)
-    new_orphans = rows.where(F.col("first_copy") & (F.col("status_") == "orphaned")).select(
+    new_orphans = rows.where("parks").select(
         "order_id", "customer_id", "restaurant_id", "driver_id", "region_id", "order_date_id",
         "order_time", "delivery_time", F.col("order_amount_billed").alias("order_amount"),
         F.col("order_status").alias("status"), "delivery_duration_min", "is_on_time",
@@ -176,7 +168,8 @@ def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
         F.col("arrival_ts").alias("rejected_at"), F.col("arrival_ts").alias("row_timestamp"),
         F.col("arrival_ts").alias("first_parked_hour"), "source_file")
     new_orphans = new_orphans.join(parked_before.select("order_id"), "order_id", "left_anti")
-    store.write_snapshot(parked_before.unionByName(new_orphans), ORDER_ORPHANS, load_id)
+    store.write_snapshot(still_parked(parked_before, rows, "order_id").unionByName(new_orphans),
+                         ORDER_ORPHANS, load_id)
     return rows
 
 
@@ -201,14 +194,18 @@ def order_hour_metrics(feed: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
-                 rules: tuple[Q.Rule, ...] = Q.RULES) -> DataFrame:
+                 rules: tuple[Q.Rule, ...] = Q.RULES, by_hour: bool = False) -> DataFrame:
     """Validate, quarantine, resolve and store one batch of ticket files, after the
-    same batch's orders are stored (the order lookup reads the order facts)."""
+    same batch's orders are stored (the order lookup reads the order facts).
+
+    With ``by_hour`` a ticket finds only orders that loaded up to its own arrival hour, so a
+    batch of many hours parks what loads hour by hour would park."""
     validated = store.stage(Q.validate(feed, K.TICKETS, rules), "tickets_validated", load_id)
     store.write_load(quarantine_rows(validated, K.TICKETS, load_id),
                      f"{QUARANTINE}/table=tickets", ["run_date", "load_id"])
     clean = X.with_ticket_measures(Q.clean_rows(validated))
-    orders = store.visible(ORDER_FACTS, ORDER_FACT_SCHEMA, load_id).select("order_id", "region_id")
+    orders = store.visible(ORDER_FACTS, ORDER_FACT_SCHEMA, load_id).select(
+        "order_id", "region_id", *(["load_hour"] if by_hour else []))
     resolved = X.resolve_tickets(clean, orders, dims.agents, dims.customers, dims.drivers)
     before = stored_ids(store, TICKET_FACTS, "ticket_id", TICKET_FACT_SCHEMA, load_id)
     rows = store.stage(first_copy_status(resolved, "ticket_id", before, F.col("resolved")),
@@ -226,7 +223,7 @@ def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
     store.write_load(facts, TICKET_FACTS, ["load_id"])
 
     parked_before = store.read_snapshot(TICKET_ORPHANS, TICKET_ORPHAN_SCHEMA, before=load_id)
-    new_orphans = rows.where(F.col("first_copy") & (F.col("status_") == "orphaned")).select(
+    new_orphans = rows.where("parks").select(
         "ticket_id", "order_id", "created_date_id", "customer_id", "driver_id", "restaurant_id",
         "agent_id", "reason_id", "priority_id", "channel_id", "ticket_create_time",
         *times.values(), "status", F.col("refund").alias("refund_amount"),
@@ -236,7 +233,8 @@ def load_tickets(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
         F.col("arrival_ts").alias("rejected_at"), F.col("arrival_ts").alias("first_parked_hour"),
         "source_file")
     new_orphans = new_orphans.join(parked_before.select("ticket_id"), "ticket_id", "left_anti")
-    store.write_snapshot(parked_before.unionByName(new_orphans), TICKET_ORPHANS, load_id)
+    store.write_snapshot(still_parked(parked_before, rows, "ticket_id").unionByName(new_orphans),
+                         TICKET_ORPHANS, load_id)
     return rows
 
 
@@ -261,7 +259,7 @@ def load_events(store: Store, feed: DataFrame, load_id: int,
     return rows
 
 
-# ---------------------------------------------------------------- metrics and bad files
+# ---------------------------------------------------------------- metrics
 
 
 def feed_metrics(name: str, feed: DataFrame, rows: DataFrame) -> DataFrame:
@@ -290,42 +288,6 @@ def load_report(store: Store) -> DataFrame:
         F.sum("rows_already_loaded").cast("bigint").alias("rows_skipped"))
 
 
-def quarantine_bad_files(spark: SparkSession, store: Store, status: DataFrame, contract: K.Contract,
-                         load_id: int) -> DataFrame:
-    """Move every row of files that failed triage to the bad-files area.
-
-    ``status`` is the triage result (source_file, status, missing_columns).  Rows
-    of the rejected files are read by header group and written whole under a
-    folder named for the table and the write time; returns what was written.
-    """
-    bad = status.where(F.col("status") == "MISSING_COLUMNS")
-    reason = F.concat(F.lit(f"[{contract.name}] missing columns: "),
-                      F.array_join(F.split("missing_columns", ","), ", "))
-    # One entry per rejected file: the file names drive the header-group reads.
-    bad_files = [(r["source_file"], r["reason"]) for r in
-                 bad.select("source_file", reason.alias("reason")).collect()]
-    if not bad_files:
-        return spark.createDataFrame(
-            [], f"run_date date, source_file string, {contract.key} string, rejection_reason string")
-    reasons = spark.createDataFrame(bad_files, "source_file string, rejection_reason string")
-    heads = FS.first_lines(spark, [f for f, _ in bad_files]).collect()
-    groups: dict[str, list[str]] = {}
-    for h in heads:
-        groups.setdefault(h["header"], []).append(h["source_file"])
-    frames = [FS.read_csv_text(spark, paths) for paths in groups.values()]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f, allowMissingColumns=True)
-    rows = rows.withColumn("source_file", FS.plain("source_file")).join(reasons, "source_file")
-    stamp = F.date_format(F.current_timestamp(), "yyyyMMdd'T'HHmmss")
-    out = rows.withColumns({"run_date": C.arrival_date("source_file"),
-                            "stored_as": F.concat(F.lit(f"{contract.name}_"), stamp),
-                            "load_id": F.lit(load_id).cast("bigint")})
-    store.write_load(out, BAD_FILES, ["run_date", "stored_as", "load_id"])
-    stored = store.read(BAD_FILES).where(F.col("load_id") == load_id)
-    return stored.select("run_date", "source_file", contract.key, "rejection_reason")
-
-
 # ---------------------------------------------------------------- the run
 
 

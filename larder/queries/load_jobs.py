@@ -123,11 +123,11 @@ STREAM_METRICS_SQL = S.LOADED_ORDER_CTES + f"""
     and f.delivery_fee >= 0 and f.discount_amount >= 0 and f.total_amount >= 0),
 ranked as (
   select *, customer_sk is not null and driver_sk is not null and restaurant_known as ok,
-    arrival_date + arrival_hour * interval 1 hour as at
+    arrival_date + arrival_hour * interval 1 hour as folder_hour
   from clean),
 status as (
   select arrival_date, arrival_hour,
-    case when min(at) filter (where ok) over (partition by order_id) < at then 'already_loaded'
+    case when min(folder_hour) filter (where ok) over (partition by order_id) < folder_hour then 'already_loaded'
          when ok then 'loaded' else 'orphaned' end as s
   from ranked),
 totals as (
