@@ -163,6 +163,9 @@ LANDED_MASTER = (CITIES, REGIONS, SEGMENTS, RESTAURANTS, REASONS, PRIORITIES, CU
 TYPE1 = (CITIES, REGIONS, SEGMENTS, RESTAURANTS, REASONS, PRIORITIES)
 TYPE2 = (CUSTOMERS, DRIVERS, AGENTS)
 
-# Categories a restaurant may reference; the category lookup is not delivered
-# with the daily copies, so its known keys are configured here.
+# Lookups that rows of a master table must refer to, by column.
+REFERENCES = {CUSTOMERS.name: ("segment_id", SEGMENTS), RESTAURANTS.name: ("category_id", CATEGORIES),
+              AGENTS.name: ("team_id", TEAMS)}
+
+# Categories a restaurant may reference where a load has no category lookup.
 KNOWN_CATEGORY_IDS = tuple(range(1, 11))

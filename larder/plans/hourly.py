@@ -134,14 +134,17 @@ def quarantine_rows(validated: DataFrame, contract: K.Contract, load_id: int) ->
 
 
 def load_orders(store: Store, feed: DataFrame, dims: Dimensions, load_id: int,
-                rules: tuple[Q.Rule, ...] = Q.RULES) -> DataFrame:
+                rules: tuple[Q.Rule, ...] = Q.RULES, contract: K.Contract = K.ORDERS,
+                quarantined: bool = False) -> DataFrame:
     """Validate, quarantine, resolve and store one batch of order files.
 
+    Rows that come from the quarantine (``quarantined``) aren't put there again.
     Returns the per-row status frame (staged, for the metrics and the caller).
     """
-    validated = store.stage(Q.validate(feed, K.ORDERS, rules), "orders_validated", load_id)
-    store.write_load(quarantine_rows(validated, K.ORDERS, load_id),
-                     f"{QUARANTINE}/table=orders", ["run_date", "load_id"])
+    validated = store.stage(Q.validate(feed, contract, rules), "orders_validated", load_id)
+    if not quarantined:
+        store.write_load(quarantine_rows(validated, contract, load_id),
+                         f"{QUARANTINE}/table=orders", ["run_date", "load_id"])
 
     clean = X.with_order_measures(Q.clean_rows(validated))
     resolved = X.resolve_orders(clean, dims.customers, dims.drivers, dims.restaurants)

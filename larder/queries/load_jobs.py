@@ -14,6 +14,7 @@ from larder import contracts as K
 from larder.operators import facts as X
 from larder.operators import quality as Q
 from larder.plans import hourly as H
+from larder.plans import reload as RL
 from larder.plans.model import Warehouse
 from larder.plans.store import Store
 from larder.queries import warehouse_sql as S
@@ -109,8 +110,37 @@ def quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return q.select("run_date", "source_file", *K.ORDERS.column_names, "rejection_reason")
 
 
+def quarantine_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders that load from the quarantine once undelivered ones may lack a delivery time,
+    with the parked tickets that they release."""
+    store = run_feeds(spark, sf_dir, "quarantine_reload")
+    load_id = RL.reload_orders(store, dimensions_of(Warehouse(spark, sf_dir)))
+    return RL.released(store, load_id)
+
+
 # ---------------------------------------------------------------- expected-result SQL
 
+_UNDELIVERED = "order_status in ('Cancelled', 'Refunded')"
+
+QUARANTINE_RELOAD_SQL = S.LOADED_TICKET_CTES + f"""
+, passing as (
+  select f.* from orders_feed f
+  where {S.not_null(["f." + c for c in S.ORDER_COLS if c != "delivered_at"])} and f.created_ts is not null
+    and (f.delivered_ts is not null or f.delivered_at is null and {_UNDELIVERED})
+    and order_amount >= 0 and delivery_fee >= 0 and discount_amount >= 0 and total_amount >= 0
+    and customer_id in (select customer_id from customer_keys)
+    and driver_id in (select driver_id from driver_keys)
+    and restaurant_id in (select restaurant_id from restaurant_keys)
+    and order_id not in (select order_id from loaded_orders)),
+reloaded as (
+  select * from passing
+  qualify row_number() over (partition by order_id order by arrival_date, arrival_hour, source_file) = 1)
+select r.order_id, r.source_file, r.order_status, cast(r.total_amount as decimal(12,2)) as order_amount,
+  count(t.ticket_id) as tickets_released, coalesce(sum(t.refund), 0)::decimal(18,2) as refunds_released
+from reloaded r left join (select * from resolved_tickets where agent_sk is not null) t using (order_id)
+group by all
+"""
+
 STREAM_METRICS_SQL = S.LOADED_ORDER_CTES + f"""
 , clean as (
   select f.*, k.customer_sk, d.driver_sk, r.restaurant_id is not null as restaurant_known

@@ -12,6 +12,7 @@ from larder.plans.model import Warehouse
 from larder.queries import warehouse_sql as S
 from larder.sources.tables import ARRIVAL_ORDER, Landing
 from larder.operators import facts as X
+from larder.operators.backlog import open_tickets
 
 MONEY = DecimalType(18, 2)
 LATE_SHARE_THRESHOLD = 0.30
@@ -124,6 +125,19 @@ def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("typical_refund_pct").cast("double").alias("typical_refund_pct"))
 
 
+def open_ticket_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open tickets at the end of each hour per support team, and the age of the oldest."""
+    wh = Warehouse(spark, sf_dir)
+    teams = wh.versions(K.AGENTS).where("is_current").select("agent_id", "team_id")
+    events = wh.valid_events.join(teams, "agent_id", "left").select(
+        "ticket_id", "event_id", "new_status", "team_id", C.parse_timestamp("event_ts").alias("event_time"))
+    hours = wh.event_feed.select(F.timestamp_add("HOUR", F.lit(1), "arrival_ts").alias("hour_end")).distinct()
+    names = wh.latest(K.TEAMS, valid=False).select("team_id", "team_name")
+    return open_tickets(events, hours).join(names, "team_id", "left").select(
+        "hour_end", F.col("team_id").cast("bigint").alias("team_id"), "team_name", "open_tickets",
+        "reopened_tickets", C.minutes_between("oldest", "hour_end").cast("bigint").alias("oldest_open_min"))
+
+
 # ---------------------------------------------------------------- expected-result SQL
 
 DELIVERY_SLA_BY_REGION_SQL = S.LOADED_ORDER_CTES + """
@@ -202,3 +216,29 @@ select ticket_id, opened_at, cast(date_sub('minute', opened_at, responded) as in
   cast(reopen_count as integer) as reopen_count, final_status, cast(events as integer) as events
 from agg
 """
+
+OPEN_TICKET_BACKLOG_SQL = "with " + S.DIMENSION_KEYS + f""",
+events as (
+  select ticket_id, event_id, agent_id, new_status, {S.ts('event_ts')} as event_time
+  from (select *, row_number() over (partition by source_file, event_id) as copy_no from ticket_event_feed)
+  where copy_no = 1 and {S.not_null(["event_id", "ticket_id", "agent_id", "event_ts", "new_status", "notes"])}
+    and {S.ts('event_ts')} is not null
+  qualify row_number() over (partition by event_id order by source_file) = 1),
+hours as (
+  select distinct arrival_date + (arrival_hour + 1) * interval 1 hour as hour_end
+  from (select {S.arrival()} from ticket_event_feed)),
+states as (
+  select h.hour_end, e.ticket_id, arg_max(e, (e.event_time, e.event_id)) as last, min(e.event_time) as first,
+    bool_or(e.new_status = 'Reopened') as reopened
+  from hours h join events e on e.event_time <= h.hour_end group by all),
+teams as (
+  select k.agent_id, v.team_id from agent_keys k
+  join (select agent_id, arg_max(team_id, batch_date) as team_id from valid_agents group by 1) v using (agent_id))
+select s.hour_end, t.team_id, n.team_name, count(*) as open_tickets,
+  count(*) filter (where reopened) as reopened_tickets,
+  date_sub('minute', min(first), hour_end) as oldest_open_min
+from states s left join teams t on t.agent_id = s.last.agent_id
+left join {S.latest('team_snapshot', 'team_id')} n on n.team_id = t.team_id
+where s.last.new_status not in ('Resolved', 'Closed')
+group by s.hour_end, t.team_id, n.team_name
+"""

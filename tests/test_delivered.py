@@ -64,16 +64,16 @@ def test_states_of_csv_and_json_files(spark, tmp_path):
     deliver(tmp_path, "02/tickets-h.json", '[{"ticket_id": ')
     deliver(tmp_path, "02/tickets-i.json", [{k: v for k, v in TICKET.items() if k != "agent_id"}])
     deliver(tmp_path, "02/tickets-j.json", "[]")
-    files, rows = FD.scan(spark, str(tmp_path), ["stream/*/*"], K.TICKETS)
-    got = {r["source_file"][-6:-4].strip("-."): tuple(r)[1:] for r in files.collect()}
-    assert {k[0]: v for k, v in got.items()} == {
+    files, rows = FD.scan(spark, str(tmp_path), ["stream/*/*"], [K.TICKETS])
+    got = {r["source_file"].split("-")[-1][0]: tuple(r)[2:] for r in files.collect()}
+    assert got == {
         "a": ("FAILED_TO_READ", None, 0), "b": ("EMPTY_FILE", None, 0),
         "c": ("MISSING_COLUMNS", "agent_id,status", 1), "d": ("OK", None, 1),
         "e": ("FAILED_TO_READ", None, 0), "f": ("FAILED_TO_READ", None, 0), "g": ("OK", None, 1),
         "h": ("FAILED_TO_READ", None, 0), "i": ("MISSING_COLUMNS", "agent_id", 1),
         "j": ("EMPTY_FILE", None, 0)}
     text = {k: str(v) for k, v in TICKET.items()}
-    good = {r["source_file"][-5:]: r.asDict() for r in FD.good_rows(FD.Delivered(files, rows)).collect()}
+    good = {r["source_file"][-5:]: r.asDict() for r in FD.good_rows(FD.Delivered(files, rows), "tickets").collect()}
     assert good.keys() == {"d.csv", ".json"}
     assert {k: good["d.csv"][k] for k in TICKET} == text
     assert {k: good[".json"][k] for k in TICKET} == text | {"agent_id": None}
