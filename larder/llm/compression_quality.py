@@ -81,9 +81,10 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY:]
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality"
-          ) -> Model:
-    """A model from rows with a label of 1 (good) or 0 (bad); others are ignored.
+def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+          real: float | None = None) -> Model:
+    """A model from rows with a label of 1 (good) or 0 (bad); others are ignored.  ``real`` is
+    the share of good ones among all texts, by default that in ``labelled``.
 
     At most 2000 texts of each label are used, two thirds for the dictionaries and the rest
     for the curve.  With only one label among them, every score is near that label; with
@@ -111,7 +112,8 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     if not found:
         return Model(b"", b"", 0.0, 0.0)
     # The curve was fitted on as many good as bad texts; shift it to their real shares.
-    real, used = rows.agg(share).first()[0], chosen.agg(share).first()[0]
+    used = chosen.agg(share).first()[0]
+    real = rows.agg(share).first()[0] if real is None else real
     shift = 0.0 if real in (0, 1) else np.log(real / (1 - real)) - np.log(used / (1 - used))
     return Model(bytes(found.good), bytes(found.bad), found.a + float(shift), found.b)
 
@@ -139,17 +141,27 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
-    """Key, text and label of the documents that have one; of several labels the smallest."""
-    known = labels.groupBy(key).agg(F.min(label).alias(label)).where(F.col(label).isNotNull())
-    return docs.select(key, "text").join(known, key)
+def labelled_keys(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
+    """(key, label) of the documents labelled 0 or 1, once each; of several labels the smallest."""
+    known = labels.groupBy(key).agg(F.min(label).alias(label)).where(F.col(label).isin(0, 1))
+    return known.join(docs.select(key), key, "left_semi")
+
+
+def texts_of(docs: DataFrame, chosen: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Key, text and label of chosen documents.  Keys are chosen before any text is moved, and
+    they are few (a training sample), so every task gets them all."""
+    return docs.select(key, "text").join(F.broadcast(chosen), key)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document of the corpus; a third of the keys is held out of training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold("doc_id", 3) != 1)
-    model = train(with_labels(docs, labels, "quality"))
+    known = labelled_keys(docs, labels, "quality").checkpoint()
+    first = F.xxhash64("doc_id")
+    chosen = known.where("quality = 0").orderBy(first).limit(TRAINING_TEXTS).union(
+        known.where("quality = 1").orderBy(first).limit(TRAINING_TEXTS))
+    model = train(texts_of(docs, chosen), real=known.agg(F.avg("quality")).first()[0])
     return score(docs, model).select(
         "doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.compression_quality import fold, with_labels
+from larder.llm.compression_quality import fold, labelled_keys, texts_of
 from larder.llm.exchange import firsts
 from larder.llm.textkit import LOWER, follow, owner, slices, span_hashes, words
 
@@ -139,7 +139,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document of the corpus; a fifth of the keys is held out of training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold("doc_id", 5) != 0)
-    weights = train(with_labels(docs, labels, "toxic"))
+    chosen = labelled_keys(docs, labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(TRAINING_TEXTS)
+    weights = train(texts_of(docs, chosen))
     return score(docs, weights).select(
         "doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
