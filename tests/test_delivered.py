@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larder import contracts as K
 from larder.plans import delivered as DV
 from larder.plans import hourly as H
+from larder.plans import reload as RL
 from larder.plans.store import Store
 from larder.sources import delivered as FD
 
@@ -125,3 +126,19 @@ def test_a_failing_feed_leaves_the_others(spark, tmp_path, dims, monkeypatch):
     assert outcomes(store) == {"10/orders-a.json": ("OK", 1, 0, 0, 1, 0),
                                "10/tickets-a.csv": ("OK", 1, 0, 0, 0, 1)}
     assert store.committed(H.ORDER_FACTS).where(F.col("order_id") == "o1").count() == 1
+
+
+def test_quarantined_orders_load_once_rules_allow_them(spark, tmp_path, dims):
+    cancelled = ORDER | {"order_status": "Cancelled", "delivered_at": None}
+    deliver(tmp_path, "10/orders-a.json", [cancelled, ORDER | {"order_id": "o2", "delivered_at": None},
+                                           cancelled | {"order_id": "o3", "customer_id": 9}])
+    deliver(tmp_path, "11/orders-a.json", [cancelled, cancelled | {"order_id": "o3"}])
+    deliver(tmp_path, "11/tickets-a.csv", [TICKET, TICKET | {"ticket_id": "t2"}])
+    store = Store(spark, str(tmp_path / "warehouse"))
+    DV.run_delivered(store, str(tmp_path), dims)
+    assert store.committed(H.ORDER_FACTS, H.ORDER_FACT_SCHEMA).count() == 0
+    got = {r["order_id"]: r for r in RL.released(store, RL.reload_orders(store, dims)).collect()}
+    assert got.keys() == {"o1", "o3"}
+    assert (got["o1"]["source_file"][-16:], got["o3"]["source_file"][-16:]) == ("10/orders-a.json", "11/orders-a.json")
+    assert (got["o1"]["tickets_released"], float(got["o1"]["refunds_released"])) == (2, 3.0)
+    assert RL.released(store, RL.reload_orders(store, dims)).count() == 0
