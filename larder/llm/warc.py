@@ -74,11 +74,12 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
                           "Content-Length: "), F.octet_length("payload"), F.lit("\r\n\r\n"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")),
                               F.lit(">"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.0"),
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name("id")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("uri")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), name("head"))),

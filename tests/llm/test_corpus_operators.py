@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import collections
+import datetime
 import gzip
 import hashlib
 import os
@@ -335,3 +336,16 @@ def test_empty_tables(spark):
                    bpe_chunks.token_digests(none), quality_rules.rate_documents(none),
                    graph_search.nearest(*[spark.createDataFrame([], "vec_id long, embedding array<float>")] * 2)):
         assert result.count() == 0
+
+
+def test_archive_dates_are_utc_in_any_session_time_zone(spark, tmp_path):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        pages = spark.createDataFrame([(1, "http://made.up/", "page")], "page_id long, url string, html string")
+        warc.write_archives(pages, str(tmp_path / "archives"))
+        line = spark.read.text(str(tmp_path / "archives")).where("value like 'WARC-Date%'").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    written = datetime.datetime.strptime(line.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")
+    assert abs(datetime.datetime.now(datetime.UTC).replace(tzinfo=None) - written).total_seconds() < 600
