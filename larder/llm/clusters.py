@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.components import connected_components
-from larder.llm.exchange import firsts, unpack
-from larder.llm.similarity import grouped_links, likely_links
+from larder.llm.components import connected_components, settle
+from larder.llm.exchange import firsts
+from larder.llm.similarity import grouped_links
 from larder.llm.textkit import SLICE_BYTES
 
 #: Texts of a cluster that one task compares at once.
@@ -43,15 +43,12 @@ def _portions(texts: pa.ChunkedArray, group: np.ndarray) -> Iterator[tuple[int,
         first = last
 
 
-def likely_clusters(keys: DataFrame, kind: type = np.uint64) -> DataFrame:
-    """(node, component) of items that share a key (of a numpy ``kind``) and have similar
-    signatures."""
+def likely_clusters(keys: DataFrame, link: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+                    ) -> DataFrame:
+    """(node, component) of items that ``link`` connects in a bucket of packed ``keys``."""
 
     def compare(table: pa.Table) -> pa.Table:
-        key, item, check = unpack(table, key=kind, item=np.int64, check=np.uint64)
-        left, right = likely_links(key, item, check.reshape(len(key), -1))
-        pairs = np.unique(np.stack([left, right], axis=1), axis=0)
-        return _links(pairs[:, 0], pairs[:, 1])
+        return _links(*settle(*link(table)))
 
     return connected_components(keys.groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
@@ -111,14 +108,14 @@ def exact_components(texts: DataFrame, clusters: DataFrame, shingle: Shingler, p
         .otherwise(F.array("own"))
     inside = texts.select("node", "text", "cluster", F.explode(first).alias("block"),
                           F.lit(False).alias("asks"))
-    found = linked(inside).checkpoint()
+    found = connected_components(linked(inside))
 
     large = placed.where("blocks > 1").select("node", "cluster")
     if large.isEmpty():
-        return connected_components(found)
-    member = large.join(connected_components(found), "node", "left") \
+        return found
+    member = large.join(found, "node", "left") \
         .select("node", "cluster", F.coalesce("component", "node").alias("component"))
     main = member.groupBy("cluster", "component").count().groupBy("cluster") \
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     outside = member.join(main, "cluster").where("component != main").select("node", "cluster")
-    return connected_components(found.union(linked(meetings(texts, outside))))
+    return connected_components(linked(meetings(texts, outside)).union(found))

@@ -1,9 +1,10 @@
 """Near-duplicate documents, by MinHash signatures and a multi-index search.
 
-Signatures of 72 symbols are cut into 12 chunks of 6.  Documents meet under every chunk in
+Signatures of 50 symbols are cut into 10 chunks of 5.  Documents meet under every chunk in
 which at most one symbol differs.  By the pigeonhole principle, that finds all pairs whose
-signatures differ in up to 23 places; a pair of Jaccard similarity 0.8, which differs in
-14 on average, is missed about three times in a million.  Links are confirmed on the full
+signatures differ in up to 19 places; a pair of Jaccard similarity 0.8, which differs in
+10 on average, is missed about four times in
+a million.  Links are confirmed on the full
 sets of shingles, and documents that links connect form a component.
 """
 
@@ -17,11 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.clusters import exact_components, likely_clusters
-from larder.llm.exchange import bucket_count, deal, pack, schema
-from larder.llm.similarity import Plan, checks, chunk_keys, distinct, signatures
+from larder.llm.exchange import bucket_count, deal, firsts, pack, schema, unpack
+from larder.llm.similarity import (Plan, chunk_keys, distinct, first_shared_kind, keys_of_kind,
+                                   likely_links, signatures, symbols_of)
 from larder.llm.textkit import LOWER, buffer_of, follow, mix, owner, slices, span_hashes, words
 
-PLAN = Plan(chunks=12, width=6, wrong=1)
+PLAN = Plan(chunks=10, width=5, wrong=1)
+
+#: Symbols in which likely near-duplicates may differ.
+MOST_DIFFERENT = 24
+
+#: Symbols in which a document may differ from the one that stands for it under a key.  Two
+#: documents that stand for others may then differ in twice as many more than these others.
+NEARLY_EQUAL = 2
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,6 +44,8 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     out, whose = [], []
     for k in range(1, size + 1):
         # Texts of exactly k words, or all longer ones once k is the full size.
+        if k > len(h):
+            break
         last = np.arange(k - 1, len(h))
         chosen = last[(length[doc[k - 1:]] == k) & (doc[:len(doc) - k + 1] == doc[k - 1:])]
         if len(chosen):
@@ -68,22 +79,61 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
         sketch, "node long, n_shingles long, set_a long, set_b long, signature binary")
 
 
+def _differ(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(a != b, axis=1)
+
+
+def _once(left: np.ndarray, right: np.ndarray, symbols: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The links to pass on.  Two documents that share an earlier key as well and differ in no
+    more than MOST_DIFFERENT symbols are connected there."""
+    a, b = symbols[left], symbols[right]
+    return (first_shared_kind(a, b, PLAN) == kind[left]) | (_differ(a, b) > MOST_DIFFERENT)
+
+
 def _keys(sets: DataFrame, buckets: int) -> DataFrame:
-    """Packed keys of every set: the key, the document and the check of its signature."""
+    """Packed records of every set for each of its keys: the document, the key's kind and the
+    signature.  Documents that nearly equal another one of their task under a key aren't sent
+    there; a link to that one (kind 1) takes their place."""
 
     def spread(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for at in range(0, part.num_rows, 2000):
-                rows = part.slice(at, 2000)
+            for at in range(0, part.num_rows, 4000):
+                rows = part.slice(at, 4000)
                 values = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint32)
                 values = values.reshape(-1, PLAN.symbols)
                 keys = chunk_keys(values, PLAN)
-                per = keys.shape[1]
-                yield pack(deal(keys.ravel(), buckets), key=keys.ravel(),
-                           item=np.repeat(rows.column(0).to_numpy(), per),
-                           check=np.repeat(checks(values), per, axis=0))
-
-    return sets.select("node", "signature").mapInArrow(spread, schema("key", "item", "check"))
+                item = np.repeat(rows.column(0).to_numpy(), keys.shape[1])
+                symbols = np.repeat(symbols_of(values), keys.shape[1], axis=0)
+                kind = np.tile(np.arange(keys.shape[1], dtype=np.uint8), len(keys))
+                keys = keys.ravel()
+                order = np.argsort(keys, kind="stable")
+                new = firsts(keys[order])
+                first = np.empty_like(order)
+                first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+                copy = np.flatnonzero(first != np.arange(len(first)))
+                copy = copy[_differ(symbols[copy], symbols[first[copy]]) <= NEARLY_EQUAL]
+                sent = np.ones(len(keys), bool)
+                sent[copy] = False
+                yield pack(deal(keys[sent], buckets), item=item[sent], key=kind[sent],
+                           signature=symbols[sent], other=None)
+                copy = copy[_once(copy, first[copy], symbols, kind)]
+                yield pack(deal(keys[copy], buckets), 1, item=item[copy], key=None, signature=None,
+                           other=item[first[copy]])
+
+    return sets.select("node", "signature").mapInArrow(
+        spread, schema("item", "key", "signature", "other"))
+
+
+def _likely(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the documents of a bucket that share a key and have similar signatures."""
+    item, kind, symbols = unpack(table, 0, item=np.int64, key=np.uint8, signature=np.uint8)
+    symbols = symbols.reshape(-1, PLAN.symbols)
+    most = MOST_DIFFERENT + 2 * NEARLY_EQUAL
+    left, right = likely_links(keys_of_kind(symbols, kind, PLAN), symbols,
+                               lambda a, b: _differ(a, b) <= most)
+    links = _once(left, right, symbols, kind)
+    copy, other = unpack(table, 1, item=np.int64, other=np.int64)
+    return np.concatenate([item[left[links]], copy]), np.concatenate([item[right[links]], other])
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
@@ -102,7 +152,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     known = sketch.where("n_shingles > 0 AND node IS NOT NULL")
     sets = known.groupBy("set_a", "set_b").agg(
         F.min("node").alias("node"), F.min_by("signature", "node").alias("signature"))
-    likely = likely_clusters(_keys(sets, buckets))
+    likely = likely_clusters(_keys(sets, buckets), _likely)
 
     def cut(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         return shingles(*buffer_of(texts), size)

@@ -61,6 +61,7 @@ def cut_documents(docs: DataFrame, folder: str, length: int = LENGTH, vocabulary
                         np.append(low, len(ids)).astype(np.int32), ids.astype(np.int32)))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
+        bpe.forget()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(

@@ -174,6 +174,7 @@ def rate_documents(docs: DataFrame, folder: str | None = None, vocabulary: str =
                 ids = part.column(0).slice(s.first, len(s.offsets) - 1)
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(found[n]) for n in names)],
                                                  [key, *names])
+        encoder(folder, vocabulary).forget()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(rate, f"`{key}` {kind}, {MEASURES}")
@@ -190,6 +191,7 @@ def good_documents(docs: DataFrame, folder: str | None = None,
             for s in slices(part.column(place)):
                 verdict = measure(s, folder, vocabulary)["kept"]
                 yield part.slice(s.first, len(s.offsets) - 1).filter(pa.array(verdict))
+        encoder(folder, vocabulary).forget()
 
     return docs.mapInArrow(keep, docs.schema)
 

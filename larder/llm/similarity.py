@@ -9,6 +9,7 @@ likely links are then compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ from larder.llm.textkit import follow, mix, ragged
 #: deviations more.
 MOST_DIFFERENT = {1: 15, 2: 26}
 
+#: Whether records are alike, for two arrays with one row per record.
+Alike = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 #: Set elements whose hashes are computed at once, so that they stay in the cache.
 BLOCK = 1 << 15
 
@@ -73,11 +77,15 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, symbols: int) -> np.nda
     return out
 
 
+def symbols_of(values: np.ndarray) -> np.ndarray:
+    """The symbol of eight bits that stands for each MinHash value."""
+    return ((values * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
+
+
 def chunk_keys(values: np.ndarray, plan: Plan) -> np.ndarray:
     """One row per item with the 64-bit keys under which it meets others: for each chunk
     its symbols, or its symbols without one of them for every one that may be wrong."""
-    symbols = ((values * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint64)
-    symbols = symbols.reshape(len(values), plan.chunks, plan.width)
+    symbols = symbols_of(values).astype(np.uint64).reshape(len(values), plan.chunks, plan.width)
     shifts = np.arange(plan.width, dtype=np.uint64) * np.uint64(8)
     whole = (symbols << shifts).sum(axis=2, dtype=np.uint64)
     if not plan.wrong:
@@ -88,6 +96,24 @@ def chunk_keys(values: np.ndarray, plan: Plan) -> np.ndarray:
     return mix(keys + ((kinds + np.uint64(1)) << np.uint64(52))).reshape(len(values), kinds.size)
 
 
+def keys_of_kind(symbols: np.ndarray, kind: np.ndarray, plan: Plan) -> np.ndarray:
+    """The key of one kind (its column in ``chunk_keys``, with one wrong symbol allowed) for
+    each row of symbols; equal where those keys are."""
+    chunk, left_out = np.divmod(kind.astype(np.int64), plan.width)
+    own = symbols[np.arange(len(kind))[:, None], chunk[:, None] * plan.width + np.arange(plan.width)]
+    own[np.arange(len(kind)), left_out] = 0
+    shifts = np.arange(plan.width, dtype=np.uint64) * np.uint64(8)
+    return (own.astype(np.uint64) << shifts).sum(axis=1, dtype=np.uint64) \
+        + (kind.astype(np.uint64) << np.uint64(52))
+
+
+def first_shared_kind(a: np.ndarray, b: np.ndarray, plan: Plan) -> np.ndarray:
+    """For rows of symbols that share a key (with one wrong symbol allowed): the first kind."""
+    wrong = (a != b).reshape(len(a), plan.chunks, plan.width)
+    chunk = np.argmax(wrong.sum(axis=2) <= 1, axis=1)
+    return chunk * plan.width + np.argmax(wrong[np.arange(len(a)), chunk], axis=1)
+
+
 def checks(values: np.ndarray) -> np.ndarray:
     """Two bits of each of the first 32 or 64 symbols, in one or two words per item."""
     n = min(2, values.shape[1] // 32)
@@ -103,27 +129,26 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(x).sum(axis=1) <= MOST_DIFFERENT[a.shape[-1]]
 
 
-def likely_links(key: np.ndarray, item: np.ndarray, check: np.ndarray
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all items that share a key and whose checks are alike.
+def likely_links(key: np.ndarray, check: np.ndarray, alike: Alike) -> tuple[np.ndarray, np.ndarray]:
+    """Links (pairs of places) that connect all records that share a key and are ``alike``.
 
-    Every item is compared with the first one of its key.  Where some aren't alike, these
+    Every record is compared with the first one of its key.  Where some aren't alike, these
     are compared with all others of the key, so no alike pair stays unconnected."""
-    order = np.lexsort((item, key))
-    key, item, check = key[order], item[order], check[order]
+    order = np.argsort(key, kind="stable")
+    key, check = key[order], check[order]
     new = firsts(key)
     head = np.flatnonzero(new)
     group = np.cumsum(new) - 1
     first = head[group]
     near = alike(check, check[first])
-    left, right = [item[first[near & ~new]]], [item[near & ~new]]
+    left, right = [order[first[near & ~new]]], [order[near & ~new]]
     size = np.diff(np.append(head, len(key)))
     odd = np.bincount(group[~near], minlength=len(head))
     for g in np.flatnonzero((odd > 0) & (size > 2)).tolist():
         own = slice(head[g], head[g] + size[g])
         label = np.where(near[own], 0, np.arange(size[g]))
         for i in np.flatnonzero(~near[own]).tolist():
-            join(i, alike(check[own], check[own][i:i + 1]), label, item[own], left, right)
+            join(i, alike(check[own], check[own][i:i + 1]), label, order[own], left, right)
     return np.concatenate(left), np.concatenate(right)
 
 

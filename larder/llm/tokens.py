@@ -22,8 +22,9 @@ from larder.llm.textkit import SPACE, ragged, span_hashes
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 END_OF_TEXT = "<|endoftext|>"
 
-#: Pieces that one worker remembers; beyond, it starts anew (some 80 MB).
-REMEMBERED = 400_000
+#: Pieces, and ids of theirs, that one worker remembers; beyond, it starts anew (some 50 MB).
+REMEMBERED = 200_000
+REMEMBERED_IDS = 4_000_000
 
 
 def vocabulary_folder(folder: str | None = None) -> str:
@@ -46,9 +47,10 @@ class BpeEncoder:
         self._spelled_at = np.cumsum(self.sizes) - self.sizes
         #: Tokens that are only a part of a character.
         self.partial = np.array([t.decode("utf-8", "replace").count("�") > 0 for t in spelled])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Frees what is remembered; workers live on after a task, so its end calls this."""
         self._known: dict[int, int] = {}
         self._ids, self._used = np.empty(1 << 20, np.uint32), 0
         self._start, self._length = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -117,8 +119,8 @@ class BpeEncoder:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         end = np.append(start[1:], len(data))
         codes, keys = pd.factorize(span_hashes(data, start, end))
-        if len(self._known) > REMEMBERED:
-            self._forget()
+        if len(self._known) > REMEMBERED or self._used > REMEMBERED_IDS:
+            self.forget()
         get = self._known.get
         known = np.array([get(k, -1) for k in keys.tolist()])
         if (new := np.flatnonzero(known < 0)).size:

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from larder.llm import (bpe_chunks, clusters, compression_quality, graph_search, line_dedup, near_dedup,
                         packing, quality_rules, substring_dedup, tokens, toxicity, warc)
+from larder.llm.components import connected_components
 from larder.llm.textkit import buffer_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -95,6 +96,38 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert near_dedup.distinct_documents(docs, size=2).columns == docs.columns
 
 
+def test_components_equal_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    links = [(i, i + 1) for i in range(100, 200)] + [(7, i) for i in range(300, 500)]
+    links += [(int(a), int(b)) for a, b in rng.integers(1000, 1600, (320, 2))]
+    links += [(None, 7), (7, None), (9, 9), (301, 7), (100, -5)]
+    near = {x: set() for link in links for x in link if None not in link and link[0] != link[1]}
+    for a, b in links:
+        if a in near and b in near and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    expected = {}
+    for start in sorted(near):
+        todo = [] if start in expected else [start]
+        while todo:
+            if (x := todo.pop()) not in expected:
+                expected[x] = start
+                todo += near[x]
+    for parts in (1, 13):
+        table = spark.createDataFrame(links, "x long, y long").repartition(parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", parts == 1)
+        try:
+            rows = connected_components(table, "x", "y").collect()
+        finally:
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        assert len(rows) == len(expected) and {r.node: r.component for r in rows} == expected
+
+
+def test_slices_with_fewer_words_than_a_shingle():
+    _, bounds = near_dedup.shingles(*buffer_of(pa.array(["one two three", ""])), 5)
+    assert np.diff(bounds).tolist() == [1, 0]
+
+
 def test_large_clusters_are_compared_in_bounded_groups(spark, monkeypatch):
     """Made-up texts in one cluster, of which few reach its first text."""
     monkeypatch.setattr(clusters, "BLOCK_TEXTS", 40)
