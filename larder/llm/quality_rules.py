@@ -91,7 +91,7 @@ def surface(s: Slice) -> dict[str, np.ndarray]:
     begins[offsets[:-1]] = True
     start = np.flatnonzero(begins[:-1])
     end = np.append(start[1:], len(data))
-    end = end - ((end > start) & (breaks[end - 1] if len(end) else False))
+    end = end - ((end > start) & (breaks[end - 1] if len(breaks) else False))
     filled = np.searchsorted(w.start, end) > np.searchsorted(w.start, start)
     start, end = start[filled], end[filled]
     line_doc = np.searchsorted(offsets, start, "right") - 1
