@@ -12,6 +12,7 @@ from larder.plans import hourly as H
 from larder.plans import reload as RL
 from larder.plans.store import Store
 from larder.sources import delivered as FD
+from larder.sources.tables import with_arrival
 
 # All orders, tickets and events here are made up for the tests.
 ORDER = {"order_id": "o1", "customer_id": 1, "restaurant_id": 2, "driver_id": 3, "region_id": 4,
@@ -142,3 +143,21 @@ def test_quarantined_orders_load_once_rules_allow_them(spark, tmp_path, dims):
     assert (got["o1"]["source_file"][-16:], got["o3"]["source_file"][-16:]) == ("10/orders-a.json", "11/orders-a.json")
     assert (got["o1"]["tickets_released"], float(got["o1"]["refunds_released"])) == (2, 3.0)
     assert RL.released(store, RL.reload_orders(store, dims)).count() == 0
+
+
+def test_whole_orders_are_sent_by_key_once(spark, tmp_path, dims, monkeypatch):
+    store, plans, stage = Store(spark, str(tmp_path / "dw")), [], Store.stage
+
+    def watched(self, df, name, load_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(self, df, name, load_id)
+
+    monkeypatch.setattr(Store, "stage", watched)
+    feed = spark.createDataFrame([
+        ORDER | {"discount_amount": 0.0, "source_file": f"stream/2026-03-02/{hour}/orders-a.json"}
+        for hour in ("10", "11")])
+    rows = H.load_orders(store, with_arrival(feed), dims, 1)
+    assert sorted((r["arrival_hour"], r["status_"]) for r in rows.collect()) == \
+        [(10, "loaded"), (11, "already_loaded")]
+    # Every window over a staged frame needs all columns of its rows.
+    assert sum("Window" in plan for plan in plans) == 1
