@@ -12,7 +12,7 @@ from larder.plans import daily as DL
 from larder.plans import hourly as H
 from larder.plans.model import Warehouse
 from larder.plans.store import Store
-from larder.queries import dimension_reports, load_jobs
+from larder.queries import daily_jobs, dimension_reports, load_jobs
 from larder.session import shared_dir
 from larder.sources.tables import Landing, with_arrival
 
@@ -148,3 +148,26 @@ def test_stop_before_the_commit_loses_nothing(spark, small, monkeypatch):
             wh.land.table(delivered[r["feed"]]).count()
     ids = store.committed(H.ORDER_FACTS).select("order_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_joins_with_absent_tables_are_left_out(spark):
+    store = fresh_store(spark, "absent")
+    rows = spark.range(3).select(F.col("id").cast("string").alias("order_id"))
+    for absent in (store.read(H.ORDER_FACTS, H.ORDER_FACT_SCHEMA),
+                   store.read_snapshot(H.ORDER_ORPHANS, H.ORDER_ORPHAN_SCHEMA)):
+        new = rows.join(absent.select("order_id"), "order_id", "left_anti")
+        assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+        assert new.count() == 3
+
+
+def test_replay_looks_for_current_keys_once(spark, small):
+    store = fresh_store(spark, "replay")
+    reads = []
+
+    class Noted(Store):
+        def stage(self, df, name, load_id):
+            reads.extend([name] if "_snapshot.parquet" in "".join(df.inputFiles()) else [])
+            return super().stage(df, name, load_id)
+
+    daily_jobs.replay_round(Noted(spark, store.root), dims(Warehouse(spark, small)), "all copies")
+    assert sorted(reads) == ["agents_keys", "customers_keys", "drivers_keys", "restaurants_keys"]
