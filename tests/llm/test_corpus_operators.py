@@ -158,6 +158,27 @@ def test_large_clusters_are_compared_in_bounded_groups(spark, monkeypatch):
     assert largest[0] <= 3 * 40
 
 
+def test_small_clusters_are_joined_once(spark, monkeypatch):
+    """Made-up texts: one cluster of several blocks, and twenty of three texts each."""
+    monkeypatch.setattr(clusters, "BLOCK_TEXTS", 10)
+    rows = [(i, i // 30 * 30, " ".join(f"w{i // 5}_{j}" for j in range(9)) + f" x{i}") for i in range(30)]
+    rows += [(i, i // 3 * 3, " ".join(f"w{i // 3}_{j}" for j in range(9)) + (f" x{i}" if i % 3 else ""))
+             for i in range(300, 360)]
+    frame = spark.createDataFrame(rows, "node long, component long, text string").checkpoint()
+    joined, connect = [], clusters.connected_components
+
+    def watched(links):
+        joined.append({n for r in links.select("a", "b").collect() for n in r})
+        return connect(links)
+
+    monkeypatch.setattr(clusters, "connected_components", watched)
+    found = clusters.exact_components(frame.select("node", "text"), frame.select("node", "component"),
+                                      lambda c: near_dedup.shingles(*buffer_of(c), 1), 80, 8).collect()
+    expected = components({i: set(t.split()) for i, _, t in rows}, 80)
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+    assert len(joined) == 2 and max(joined[0]) >= 300 and max(joined[1]) < 300
+
+
 def test_passages_equal_all_windows(docs, rows):
     last, first, words = 1 << 62, {}, {}
     for key, text, *_ in rows:
