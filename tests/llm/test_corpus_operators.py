@@ -158,6 +158,25 @@ def test_large_clusters_are_compared_in_bounded_groups(spark, monkeypatch):
     assert largest[0] <= 3 * 40
 
 
+def test_unlike_texts_of_a_cluster_seldom_meet(spark, monkeypatch):
+    """Made-up texts: a cluster of 300 pairs of near copies that have little in common."""
+    monkeypatch.setattr(clusters, "BLOCK_TEXTS", 10)
+    rows = [(i, " ".join([f"same{j}" for j in range(4)] + [f"own{i // 2}_{j}" for j in range(16)] + [f"x{i}"]))
+            for i in range(600)]
+    frame = spark.createDataFrame(rows, "node long, text string").checkpoint()
+    met, meetings = [], clusters.meetings
+
+    def watched(*frames):
+        met.append(meetings(*frames).checkpoint())
+        return met[-1]
+
+    monkeypatch.setattr(clusters, "meetings", watched)
+    found = clusters.exact_components(frame, frame.select("node", F.lit(0).cast("long").alias("component")),
+                                      lambda c: near_dedup.shingles(*buffer_of(c), 1), 80, 8)
+    assert {r.node: r.component for r in found.collect()} == {i: i // 2 * 2 for i in range(600)}
+    assert met[0].count() <= 600 * 4
+
+
 def test_small_clusters_are_joined_once(spark, monkeypatch):
     """Made-up texts: one cluster of several blocks, and twenty of three texts each."""
     monkeypatch.setattr(clusters, "BLOCK_TEXTS", 10)
